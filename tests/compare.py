@@ -20,7 +20,7 @@ def duck_query(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -32,8 +32,6 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.date()
-    if v is pd.NaT:
-        return None
     return v
 
 
