@@ -42,6 +42,21 @@ CASES = [
     ("basketry.plans.profiles", "customer_history", "CUSTOMER_HISTORY_SQL"),
     ("basketry.plans.profiles", "preview_rows", "PREVIEW_ROWS_SQL"),
     ("basketry.plans.profiles", "purchases_quality_report", "QUALITY_REPORT_SQL"),
+    ("basketry.plans.features", "rating_by_max", "RATING_BY_MAX_SQL"),
+    ("basketry.plans.features", "rating_min_max", "RATING_MIN_MAX_SQL"),
+    ("basketry.plans.features", "constant_baseline_rmse", "CONSTANT_BASELINE_SQL"),
+    ("basketry.plans.features", "best_seller_map_at_12", "BEST_SELLER_MAP_SQL"),
+    ("basketry.plans.features", "unpivot_ratings", "UNPIVOT_RATINGS_SQL"),
+    ("basketry.plans.features", "encode_ids", "ENCODE_IDS_SQL"),
+    ("basketry.plans.features", "codebook_roundtrip", "CODEBOOK_SQL"),
+    ("basketry.plans.features", "ordinal_binary_encode", "ORDINAL_BINARY_SQL"),
+    ("basketry.plans.features", "age_quantile_buckets", "AGE_BUCKETS_SQL"),
+    ("basketry.plans.features", "customer_segments", "CUSTOMER_SEGMENTS_SQL"),
+    ("basketry.plans.features", "segment_profiles", "SEGMENT_PROFILES_SQL"),
+    ("basketry.plans.features", "segment_customer_lists", "SEGMENT_CUSTOMER_LISTS_SQL"),
+    ("basketry.plans.features", "segment_ratings", "SEGMENT_RATINGS_SQL"),
+    ("basketry.plans.features", "segment_training_set", "SEGMENT_TRAINING_SET_SQL"),
+    ("basketry.plans.features", "customer_training_set", "CUSTOMER_TRAINING_SET_SQL"),
 ]
 
 
