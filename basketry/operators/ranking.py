@@ -34,7 +34,16 @@ def item_counts(purchases: DataFrame, item: str = "article_id", count_col: str =
 
 def top_items(purchases: DataFrame, k: int = TOP_K, item: str = "article_id") -> DataFrame:
     """The ``k`` items with the most rows, ties by ascending id: ``rank, item, count``."""
-    top = item_counts(purchases, item).orderBy(F.desc("count"), F.asc(item)).limit(k)
+    return rank_counts(item_counts(purchases, item), k, item)
+
+
+def rank_counts(counts: DataFrame, k: int = TOP_K, item: str = "article_id") -> DataFrame:
+    """The ``k`` largest ``count`` rows of per-item counts, ties by ascending id, numbered from 1.
+
+    The global limit runs as a distributed top-k (each task keeps ``k``
+    rows), so only ``k`` rows per task reach the final ordering.
+    """
+    top = counts.orderBy(F.desc("count"), F.asc(item)).limit(k)
     w = Window.orderBy(F.desc("count"), F.asc(item))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), item, "count")
 

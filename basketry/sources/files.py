@@ -81,6 +81,16 @@ def read_csv_folder(spark: SparkSession, path: str, schema) -> DataFrame:
     return read_typed(spark, path, schema, "csv")
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read header CSV with every column type inferred from the text.
+
+    Handy for a first look at an unknown file.  Inference costs an extra pass
+    over the data and turns zero-padded ids into numbers, so the jobs read the
+    retail tables with :func:`read_csv_folder` and a declared schema instead.
+    """
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+
+
 def csv_roundtrip(df: DataFrame, path: str, schema) -> DataFrame:
     """Write ``df`` as header CSV (replacing earlier output) and read it back."""
     write_csv(df, path)

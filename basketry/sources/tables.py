@@ -20,7 +20,7 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def _nan_to_null(df: DataFrame) -> DataFrame:
+def nan_to_null(df: DataFrame) -> DataFrame:
     fixes = {
         f.name: F.when(F.isnan(F.col(f.name)), F.lit(None)).otherwise(F.col(f.name))
         for f in df.schema.fields
@@ -48,7 +48,7 @@ def read_typed(spark: SparkSession, path: str, schema, fmt: str | None = None) -
         )
     else:
         df = spark.read.schema(schema).parquet(path)
-    return _nan_to_null(df)
+    return nan_to_null(df)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
