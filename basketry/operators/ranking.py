@@ -95,3 +95,26 @@ def all_customers(*id_frames: DataFrame, user: str = "customer_id") -> DataFrame
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.distinct()
+
+
+def average_precision(lists: DataFrame, actual: DataFrame, k: int = TOP_K, user: str = "customer_id",
+                      item: str = "article_id") -> DataFrame:
+    """Average precision at ``k`` of each customer's ranked list against their purchases.
+
+    ``lists``: ``user, rank, item`` (or ``rank, item`` for one list shared by
+    everyone; it must then be small, such as a best-seller list).
+    ``actual``: distinct ``user, item`` pairs.  Returns ``user, ap`` for every
+    customer of ``actual``: the sum over hits of (hits so far ÷ rank), divided
+    by ``min(k, purchases)``; customers without a hit get 0.
+    """
+    sizes = actual.groupBy(user).agg(F.count(F.lit(1)).alias("_na"))
+    top = lists.where(F.col("rank") <= k)
+    if user in lists.columns:
+        hits = actual.join(top, [user, item])
+    else:
+        hits = actual.join(bounded(top.select("rank", item)), item)
+    precision = F.row_number().over(Window.partitionBy(user).orderBy("rank")) / F.col("rank")
+    summed = hits.select(user, precision.alias("_p")).groupBy(user).agg(F.sum("_p").alias("_s"))
+    return sizes.join(summed, user, "left").select(
+        user, (F.coalesce(F.col("_s"), F.lit(0.0)) / F.least(F.lit(k), F.col("_na"))).alias("ap")
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import encoding, ranking, ratings, segments
@@ -92,16 +92,8 @@ def map_at_k(lists: DataFrame, actual: DataFrame, k: int = 12) -> DataFrame:
     for one list shared by everyone); ``actual``: distinct
     ``customer_id, article_id``.  One row: ``n_customers, map_at_12``.
     """
-    sizes = actual.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_na"))
-    shared = "customer_id" not in lists.columns
-    top = lists.where(F.col("rank") <= k)
-    hits = actual.join(bounded(top), "article_id") if shared else actual.join(top, ["customer_id", "article_id"])
-    precision = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank")) / F.col("rank")
-    per_customer = hits.select("customer_id", precision.alias("_p")).groupBy("customer_id").agg(F.sum("_p").alias("_s"))
-    ap = sizes.join(per_customer, "customer_id", "left").select(
-        (F.coalesce(F.col("_s"), F.lit(0.0)) / F.least(F.lit(k), F.col("_na"))).alias("_ap")
-    )
-    return ap.agg(F.count(F.lit(1)).alias("n_customers"), F.avg("_ap").alias("map_at_12"))
+    ap = ranking.average_precision(lists, actual, k)
+    return ap.agg(F.count(F.lit(1)).alias("n_customers"), F.avg("ap").alias("map_at_12"))
 
 
 HOLDOUT_START, HOLDOUT_END = "2020-09-16", "2020-09-22"
