@@ -99,10 +99,41 @@ def map_at_k(lists: DataFrame, actual: DataFrame, k: int = 12) -> DataFrame:
 HOLDOUT_START, HOLDOUT_END = "2020-09-16", "2020-09-22"
 
 
+def before_holdout(purchases: DataFrame) -> DataFrame:
+    """Purchase rows dated before the held-out week."""
+    return purchases.where(F.col("t_dat") < F.lit(HOLDOUT_START).cast("date"))
+
+
+def holdout_week(purchases: DataFrame) -> DataFrame:
+    """Distinct ``customer_id, article_id`` pairs bought in the held-out week."""
+    return (ratings.purchase_window(purchases, HOLDOUT_START, HOLDOUT_END)
+            .select("customer_id", "article_id").distinct())
+
+
+def served_map_at_12(lists: DataFrame, best: DataFrame, actual: DataFrame, name: str) -> DataFrame:
+    """Two rows ``model, n_customers, map_at_12`` over every customer of ``actual``.
+
+    * ``name``: customers with a list in ``lists`` are scored with it,
+      everybody else with ``best``, as the recommendation jobs serve them;
+    * ``best_sellers``: everybody scored with ``best``.
+    """
+    listed = lists.select("customer_id").distinct()
+    covered = actual.join(listed, "customer_id", "left_semi")
+    uncovered = actual.join(listed, "customer_id", "left_anti")
+    served = ranking.average_precision(lists, covered).unionByName(ranking.average_precision(best, uncovered))
+    baseline = ranking.average_precision(best, actual)
+
+    def summary(ap: DataFrame, label: str) -> DataFrame:
+        return ap.agg(F.lit(label).alias("model"), F.count(F.lit(1)).alias("n_customers"),
+                      F.avg("ap").alias("map_at_12"))
+
+    return summary(served, name).unionByName(summary(baseline, "best_sellers"))
+
+
 def best_seller_map_at_12(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAP@12 of the pre-holdout best-seller list against the last week's purchases."""
     purchases = tables.purchases(spark, data_dir)
-    history = purchases.where(F.col("t_dat") < F.lit(HOLDOUT_START).cast("date"))
+    history = before_holdout(purchases)
     holdout = ratings.purchase_window(purchases, HOLDOUT_START, HOLDOUT_END)
     best = ranking.top_items(history, 12).select("rank", "article_id")
     return map_at_k(best, holdout.select("customer_id", "article_id").distinct())

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from basketry.operators import ranking
-from basketry.plans import factorization_jobs
+from basketry.plans import factorization_jobs, features, tree_jobs
 
 
 def brute_ap(ranked: list, bought: set, k: int = 12) -> float:
@@ -47,12 +47,19 @@ def test_shared_list_scores_everyone(spark):
                                  "u3": 0.0})
 
 
+BUILDERS = [
+    (factorization_jobs.holdout_week_lists, "als_explicit"),
+    (tree_jobs.segment_holdout_week_lists, "segment_tree"),
+]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_holdout_map_matches_brute_force(spark, data_root, folder):
+@pytest.mark.parametrize("builder,name", BUILDERS, ids=[b[1] for b in BUILDERS])
+def test_holdout_map_matches_brute_force(spark, data_root, folder, builder, name):
     d = os.path.join(data_root, folder)
-    lists, best, actual = factorization_jobs.holdout_week_lists(spark, d)
+    lists, best, actual = builder(spark, d)
     lists = lists.cache()
-    got = factorization_jobs.served_map_at_12(lists, best, actual, "als_explicit").toPandas().set_index("model")
+    got = features.served_map_at_12(lists, best, actual, name).toPandas().set_index("model")
 
     lp, bp, ap_ = lists.toPandas(), best.toPandas(), actual.toPandas()
     assert lp.groupby("customer_id").size().max() <= 12
@@ -63,7 +70,7 @@ def test_holdout_map_matches_brute_force(spark, data_root, folder):
     served = pd.Series({c: brute_ap(own.get(c, shared), b) for c, b in bought.items()})
     baseline = pd.Series({c: brute_ap(shared, b) for c, b in bought.items()})
 
-    assert got.loc["als_explicit", "n_customers"] == len(bought) == got.loc["best_sellers", "n_customers"]
-    assert got.loc["als_explicit", "map_at_12"] == pytest.approx(served.mean(), rel=1e-9)
+    assert got.loc[name, "n_customers"] == len(bought) == got.loc["best_sellers", "n_customers"]
+    assert got.loc[name, "map_at_12"] == pytest.approx(served.mean(), rel=1e-9)
     assert got.loc["best_sellers", "map_at_12"] == pytest.approx(baseline.mean(), rel=1e-9)
     lists.unpersist()
