@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import cleaning, profiling, ranking, relational
+from basketry.operators import cleaning, profiling, ranking, ratings, relational
 from basketry.sources import tables
 
 STATUS, FREQUENCY = "club_member_status", "fashion_news_frequency"
@@ -438,3 +438,38 @@ def purchases_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.customer_profiles(spark, data_dir),
         tables.article_catalogue(spark, data_dir),
     )
+
+
+REPEAT_PURCHASE_SQL = """
+WITH w AS (
+  SELECT customer_id, article_id FROM purchases
+  WHERE t_dat BETWEEN DATE '2020-01-01' AND DATE '2020-10-01'),
+pairs AS (SELECT customer_id, article_id, count(*) AS n FROM w GROUP BY customer_id, article_id)
+SELECT article_id, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+  count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_rate
+FROM pairs GROUP BY article_id
+"""
+
+
+def repeat_purchases(purchases: DataFrame) -> DataFrame:
+    """Per article: buyers, buyers with two or more purchase rows of it, and their share.
+
+    Purchase rows are counted per (customer, article) first, a partial
+    aggregation, so a best-selling article reaches its final task as one
+    count per buyer rather than as every purchase row.
+    """
+    pairs = ratings.purchase_counts(purchases.select("customer_id", "article_id"), count_col="_n")
+    return pairs.groupBy("article_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("_n") >= 2, True)).alias("repeat_buyers"),
+    ).withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often window buyers of each article buy it again within the window.
+
+    It is the signal behind keeping past purchases eligible in the
+    factorisation lists: articles with a high repeat rate are worth
+    recommending to the customers who already bought them.
+    """
+    return repeat_purchases(ratings.purchase_window(tables.purchases(spark, data_dir)))

@@ -42,6 +42,7 @@ CASES = [
     ("basketry.plans.profiles", "customer_history", "CUSTOMER_HISTORY_SQL"),
     ("basketry.plans.profiles", "preview_rows", "PREVIEW_ROWS_SQL"),
     ("basketry.plans.profiles", "purchases_quality_report", "QUALITY_REPORT_SQL"),
+    ("basketry.plans.profiles", "repeat_purchase_rate", "REPEAT_PURCHASE_SQL"),
     ("basketry.plans.features", "rating_by_max", "RATING_BY_MAX_SQL"),
     ("basketry.plans.features", "rating_min_max", "RATING_MIN_MAX_SQL"),
     ("basketry.plans.features", "constant_baseline_rmse", "CONSTANT_BASELINE_SQL"),
