@@ -118,3 +118,36 @@ def average_precision(lists: DataFrame, actual: DataFrame, k: int = TOP_K, user:
     return sizes.join(summed, user, "left").select(
         user, (F.coalesce(F.col("_s"), F.lit(0.0)) / F.least(F.lit(k), F.col("_na"))).alias("ap")
     )
+
+
+def list_items(recs: DataFrame, user: str = "customer_id", prediction: str = "prediction") -> DataFrame:
+    """``user, rank, article_id`` rows of space-separated submission lists (rank from 1)."""
+    return recs.select(user, F.posexplode(F.split(F.col(prediction), " ")).alias("_pos", "article_id")).where(
+        F.col("article_id") != ""
+    ).select(user, (F.col("_pos") + 1).cast("int").alias("rank"), "article_id")
+
+
+def list_overlap(left: DataFrame, right: DataFrame, user: str = "customer_id",
+                 prediction: str = "prediction") -> DataFrame:
+    """Per customer of both submissions: list sizes, articles in common and their share.
+
+    Both inputs are ``user, prediction`` submissions.  Lists are exploded to
+    one row per (customer, article) and matched with a key join, so the
+    work is proportional to the list rows.  ``overlap`` is the common count
+    over the longer of the two lists (1 when the lists hold the same
+    articles, in any order).
+    """
+    a = list_items(left, user, prediction).select(user, "article_id").distinct()
+    b = list_items(right, user, prediction).select(user, "article_id").distinct()
+    sizes_a = a.groupBy(user).agg(F.count(F.lit(1)).alias("n_left"))
+    sizes_b = b.groupBy(user).agg(F.count(F.lit(1)).alias("n_right"))
+    common = a.join(b, [user, "article_id"]).groupBy(user).agg(F.count(F.lit(1)).alias("common"))
+    return (
+        sizes_a.join(sizes_b, user)
+        .join(common, user, "left")
+        .select(
+            user, "n_left", "n_right",
+            F.coalesce(F.col("common"), F.lit(0)).alias("common"),
+            (F.coalesce(F.col("common"), F.lit(0)) / F.greatest(F.col("n_left"), F.col("n_right"))).alias("overlap"),
+        )
+    )

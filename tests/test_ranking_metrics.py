@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from basketry.operators import ranking
-from basketry.plans import factorization_jobs, features, tree_jobs
+from basketry.plans import best_sellers, factorization_jobs, features, tree_jobs
 
 
 def brute_ap(ranked: list, bought: set, k: int = 12) -> float:
@@ -74,3 +74,43 @@ def test_holdout_map_matches_brute_force(spark, data_root, folder, builder, name
     assert got.loc[name, "map_at_12"] == pytest.approx(served.mean(), rel=1e-9)
     assert got.loc["best_sellers", "map_at_12"] == pytest.approx(baseline.mean(), rel=1e-9)
     lists.unpersist()
+
+
+def brute_overlap(a: str, b: str) -> tuple[int, int, int, float]:
+    sa, sb = {x for x in a.split(" ") if x}, {x for x in b.split(" ") if x}
+    common = len(sa & sb)
+    return len(sa), len(sb), common, common / max(len(sa), len(sb))
+
+
+def test_list_overlap_on_built_rows(spark):
+    schema = "customer_id string, prediction string"
+    left = spark.createDataFrame(
+        [("u1", "a b c"), ("u2", "a a b"),  # u2 repeats an article
+         ("u3", "x y"), ("u4", "a")],      # u4 has no list on the right
+        schema,
+    )
+    right = spark.createDataFrame([("u1", "c b d e"), ("u2", "b"), ("u3", "p q"), ("u5", "a")], schema)
+    got = {r.customer_id: (r.n_left, r.n_right, r.common, r.overlap)
+           for r in ranking.list_overlap(left, right).collect()}
+    assert set(got) == {"u1", "u2", "u3"}
+    for c, a, b in [("u1", "a b c", "c b d e"), ("u2", "a a b", "b"), ("u3", "x y", "p q")]:
+        assert got[c] == pytest.approx(brute_overlap(a, b))
+
+
+def test_list_items_keeps_rank_order(spark):
+    recs = spark.createDataFrame([("u1", "z a m")], "customer_id string, prediction string")
+    rows = [(r.rank, r.article_id) for r in ranking.list_items(recs).orderBy("rank").collect()]
+    assert rows == [(1, "z"), (2, "a"), (3, "m")]
+
+
+def test_recommendation_overlap_matches_brute_force(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    got = factorization_jobs.recommendation_overlap(spark, d).toPandas().set_index("customer_id")
+    model = factorization_jobs.als_explicit_recommend_job(spark, d).toPandas().set_index("customer_id")
+    plain = best_sellers.rating_best_seller_recommend(spark, d).toPandas().set_index("customer_id")
+    assert set(got.index) == set(model.index) == set(plain.index)
+    for c in got.index:
+        n_m, n_p, common, share = brute_overlap(model.loc[c, "prediction"], plain.loc[c, "prediction"])
+        row = got.loc[c]
+        assert (row.n_model, row.n_best_rated, row.common) == (n_m, n_p, common)
+        assert row.overlap == pytest.approx(share)
