@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from basketry.operators import ranking
-from basketry.plans import best_sellers, factorization_jobs, features, tree_jobs
+from basketry.plans import best_sellers, factorization_jobs, features, neighbourhood_jobs, tree_jobs
 
 
 def brute_ap(ranked: list, bought: set, k: int = 12) -> float:
@@ -50,6 +50,7 @@ def test_shared_list_scores_everyone(spark):
 BUILDERS = [
     (factorization_jobs.holdout_week_lists, "als_explicit"),
     (tree_jobs.segment_holdout_week_lists, "segment_tree"),
+    (neighbourhood_jobs.cosine_holdout_week_lists, "item_cosine"),
 ]
 
 
