@@ -51,6 +51,7 @@ BUILDERS = [
     (factorization_jobs.holdout_week_lists, "als_explicit"),
     (tree_jobs.segment_holdout_week_lists, "segment_tree"),
     (neighbourhood_jobs.cosine_holdout_week_lists, "item_cosine"),
+    (tree_jobs.customer_holdout_week_lists, "customer_tree"),
 ]
 
 
