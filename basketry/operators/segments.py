@@ -84,3 +84,40 @@ def segment_ratings(purchases: DataFrame, segmented: DataFrame) -> DataFrame:
             "mean_age", "price",
         )
     )
+
+
+TRAITS = ("product_group_name", "colour_group_name")
+
+
+def trait_affinity(purchases: DataFrame, segmented: DataFrame, catalogue: DataFrame,
+                   traits: tuple[str, ...] = TRAITS) -> DataFrame:
+    """Per segment and article trait label: purchase rows, shares and lift.
+
+    ``segment_share`` is the label's share of the segment's purchase rows
+    (of articles in the catalogue), ``overall_share`` the same share over
+    all purchases and ``lift`` their ratio.  Purchase rows are first counted
+    per (segment, article) and per article, so the catalogue labels are
+    joined to counts, never to raw purchase rows; the label tables have one
+    row per trait label and the share windows run over them.
+    """
+    members = segmented.where(F.col("segment").isNotNull()).select("customer_id", "segment")
+    bought = purchases.select("customer_id", "article_id")
+    per_segment = bought.join(members, "customer_id").groupBy("segment", "article_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    per_article = bought.groupBy("article_id").agg(F.count(F.lit(1)).alias("_n"))
+    labels = catalogue.select(
+        "article_id",
+        F.explode(F.array(*[F.struct(F.lit(t).alias("trait"), F.col(t).cast("string").alias("label"))
+                            for t in traits])).alias("_t"),
+    ).select("article_id", "_t.trait", "_t.label")
+    seg = per_segment.join(labels, "article_id").groupBy("segment", "trait", "label").agg(F.sum("_n").alias("rows"))
+    seg = seg.withColumn("segment_share", F.col("rows") / F.sum("rows").over(Window.partitionBy("segment", "trait")))
+    overall = per_article.join(labels, "article_id").groupBy("trait", "label").agg(F.sum("_n").alias("_all"))
+    overall = overall.select(
+        "trait", "label", (F.col("_all") / F.sum("_all").over(Window.partitionBy("trait"))).alias("overall_share")
+    )
+    return seg.join(overall, ["trait", "label"]).select(
+        "segment", "trait", "label", "rows", "segment_share", "overall_share",
+        (F.col("segment_share") / F.col("overall_share")).alias("lift"),
+    )

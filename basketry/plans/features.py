@@ -411,3 +411,29 @@ def customer_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = tables.purchases(spark, data_dir)
     return customer_training_rows(purchases, tables.customer_profiles(spark, data_dir),
                                   encoding.binary_codebook(purchases, "article_id"))
+
+
+ARTICLE_TRAIT_AFFINITY_SQL = "WITH " + SEGMENTS_CTE + """,
+p AS (SELECT p.customer_id, a.product_group_name, a.colour_group_name
+      FROM purchases p JOIN article_catalogue a USING (article_id)),
+l AS (SELECT customer_id, 'product_group_name' AS trait, product_group_name AS label FROM p
+      UNION ALL SELECT customer_id, 'colour_group_name', colour_group_name FROM p),
+o AS (SELECT trait, label, count(*) / sum(count(*)) OVER (PARTITION BY trait) AS overall_share
+      FROM l GROUP BY trait, label),
+g AS (SELECT s.segment, l.trait, l.label, count(*) AS rows
+      FROM l JOIN s USING (customer_id) WHERE s.segment IS NOT NULL GROUP BY s.segment, l.trait, l.label),
+gs AS (SELECT *, rows / sum(rows) OVER (PARTITION BY segment, trait) AS segment_share FROM g)
+SELECT gs.segment, gs.trait, gs.label, gs.rows, gs.segment_share, o.overall_share,
+  gs.segment_share / o.overall_share AS lift
+FROM gs JOIN o USING (trait, label)
+"""
+
+
+def article_trait_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more (or less) each demographic segment buys each product group and colour.
+
+    The lift table behind the blended segment scores: a lift above 1 means
+    the segment buys the label more often than purchases overall do.
+    """
+    return segments.trait_affinity(tables.purchases(spark, data_dir), _segmented(spark, data_dir),
+                                   tables.article_catalogue(spark, data_dir))

@@ -56,6 +56,7 @@ CASES = [
     ("basketry.plans.features", "segment_profiles", "SEGMENT_PROFILES_SQL"),
     ("basketry.plans.features", "segment_customer_lists", "SEGMENT_CUSTOMER_LISTS_SQL"),
     ("basketry.plans.features", "segment_ratings", "SEGMENT_RATINGS_SQL"),
+    ("basketry.plans.features", "article_trait_affinity", "ARTICLE_TRAIT_AFFINITY_SQL"),
     ("basketry.plans.features", "segment_training_set", "SEGMENT_TRAINING_SET_SQL"),
     ("basketry.plans.features", "customer_training_set", "CUSTOMER_TRAINING_SET_SQL"),
 ]
