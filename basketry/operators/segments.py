@@ -89,17 +89,9 @@ def segment_ratings(purchases: DataFrame, segmented: DataFrame) -> DataFrame:
 TRAITS = ("product_group_name", "colour_group_name")
 
 
-def trait_affinity(purchases: DataFrame, segmented: DataFrame, catalogue: DataFrame,
-                   traits: tuple[str, ...] = TRAITS) -> DataFrame:
-    """Per segment and article trait label: purchase rows, shares and lift.
-
-    ``segment_share`` is the label's share of the segment's purchase rows
-    (of articles in the catalogue), ``overall_share`` the same share over
-    all purchases and ``lift`` their ratio.  Purchase rows are first counted
-    per (segment, article) and per article, so the catalogue labels are
-    joined to counts, never to raw purchase rows; the label tables have one
-    row per trait label and the share windows run over them.
-    """
+def _trait_counts(purchases: DataFrame, segmented: DataFrame, catalogue: DataFrame,
+                  traits: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """``segment, trait, label, rows`` and ``trait, label, overall_share`` from counted purchases."""
     members = segmented.where(F.col("segment").isNotNull()).select("customer_id", "segment")
     bought = purchases.select("customer_id", "article_id")
     per_segment = bought.join(members, "customer_id").groupBy("segment", "article_id").agg(
@@ -112,12 +104,57 @@ def trait_affinity(purchases: DataFrame, segmented: DataFrame, catalogue: DataFr
                             for t in traits])).alias("_t"),
     ).select("article_id", "_t.trait", "_t.label")
     seg = per_segment.join(labels, "article_id").groupBy("segment", "trait", "label").agg(F.sum("_n").alias("rows"))
-    seg = seg.withColumn("segment_share", F.col("rows") / F.sum("rows").over(Window.partitionBy("segment", "trait")))
     overall = per_article.join(labels, "article_id").groupBy("trait", "label").agg(F.sum("_n").alias("_all"))
     overall = overall.select(
         "trait", "label", (F.col("_all") / F.sum("_all").over(Window.partitionBy("trait"))).alias("overall_share")
     )
+    return seg, overall
+
+
+def trait_affinity(purchases: DataFrame, segmented: DataFrame, catalogue: DataFrame,
+                   traits: tuple[str, ...] = TRAITS) -> DataFrame:
+    """Per segment and article trait label: purchase rows, shares and lift.
+
+    ``segment_share`` is the label's share of the segment's purchase rows
+    (of articles in the catalogue), ``overall_share`` the same share over
+    all purchases and ``lift`` their ratio.  Purchase rows are first counted
+    per (segment, article) and per article, so the catalogue labels are
+    joined to counts, never to raw purchase rows; the label tables have one
+    row per trait label and the share windows run over them.
+    """
+    seg, overall = _trait_counts(purchases, segmented, catalogue, traits)
+    seg = seg.withColumn("segment_share", F.col("rows") / F.sum("rows").over(Window.partitionBy("segment", "trait")))
     return seg.join(overall, ["trait", "label"]).select(
         "segment", "trait", "label", "rows", "segment_share", "overall_share",
         (F.col("segment_share") / F.col("overall_share")).alias("lift"),
     )
+
+
+def trait_mix_tests(purchases: DataFrame, segmented: DataFrame, catalogue: DataFrame,
+                    traits: tuple[str, ...] = TRAITS, confidence: float = 0.95) -> DataFrame:
+    """Chi-square goodness of fit of each segment's label mix against all purchases.
+
+    Per (segment, trait): ``n`` purchase rows, ``labels`` (every label of
+    the trait over all purchases, those the segment never bought counting
+    as observed 0), ``chi2`` = Σ (observed − n·overall_share)² ÷
+    (n·overall_share), ``df`` = labels − 1, ``p_value`` and ``differs``
+    (p ≤ 1 − confidence).  The cell grid is segments × labels, bounded by
+    the catalogue's label count, not by the purchases.
+    """
+    from basketry.functions import stats
+
+    seg, overall = _trait_counts(purchases, segmented, catalogue, traits)
+    totals = seg.groupBy("segment", "trait").agg(F.sum("rows").alias("n"))
+    cells = (
+        totals.join(overall, "trait")
+        .join(seg, ["segment", "trait", "label"], "left")
+        .fillna(0, subset=["rows"])
+        .withColumn("_exp", F.col("n") * F.col("overall_share"))
+    )
+    tests = cells.groupBy("segment", "trait", "n").agg(
+        F.count(F.lit(1)).alias("labels"),
+        F.sum(F.pow(F.col("rows") - F.col("_exp"), 2) / F.col("_exp")).alias("chi2"),
+    ).withColumn("df", (F.col("labels") - 1).cast("int"))
+    return tests.withColumn("p_value", F.when(F.col("df") > 0, stats.p_chi2_upper(F.col("chi2"), F.col("df")))).withColumn(
+        "differs", F.col("p_value") <= F.lit(1.0 - confidence)
+    ).select("segment", "trait", "n", "labels", "chi2", "df", "p_value", "differs")

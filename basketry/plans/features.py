@@ -437,3 +437,14 @@ def article_trait_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return segments.trait_affinity(tables.purchases(spark, data_dir), _segmented(spark, data_dir),
                                    tables.article_catalogue(spark, data_dir))
+
+
+def segment_trait_lift_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which segments' product-group and colour mixes differ from all purchases beyond chance.
+
+    A chi-square goodness-of-fit test per segment and trait at 95%
+    confidence, so the lifts of ``article_trait_affinity`` can be read as
+    signal or noise.
+    """
+    return segments.trait_mix_tests(tables.purchases(spark, data_dir), _segmented(spark, data_dir),
+                                    tables.article_catalogue(spark, data_dir))
