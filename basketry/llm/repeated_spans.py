@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.llm import tables
 from basketry.llm.text_bytes import BYTE_NAMES, pair_names, text_buffer
@@ -222,6 +223,7 @@ def _cut(text: bytes, first: np.ndarray, more: np.ndarray) -> tuple[bytes, int,
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the runs of windows listed in ``spans`` out of each text."""
     for batch in batches:
         offsets, data = text_buffer(batch.column("text"))
         text, spans = memoryview(data), batch.column("spans")
@@ -235,31 +237,50 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin = end
         kept, removed, runs = zip(*out, strict=True) if out else ((), (), ())
         columns = [
-            batch.column("doc_id"), pa.array(lengths), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
-            pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string()), pa.array(kept, pa.binary()),
+            batch.column("doc"), pa.array(lengths), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
+            pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string()), pa.array(kept, pa.binary(), mask=batch.column("text").is_null().to_numpy(zero_copy_only=False)),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+        yield pa.RecordBatch.from_arrays(columns, ["doc", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """Cut every byte that lies in a LENGTH-byte string occurring again anywhere in `docs`.
 
     Matches stay inside one text; all copies go, the first included, judged on
-    the texts as they come in.  Reads ``doc_id`` and ``text`` and ignores other
-    columns.  Returns one row per input row: doc_id, n_bytes, n_removed, n_spans
-    (maximal removed runs), kept_sha256 and kept (the bytes that stay).  A null
-    text counts as empty, texts under LENGTH bytes stay whole, repeated rows
-    are copies of each other, and an empty table gives an empty result.
+    the texts as they come in.  Returns one row per input row: doc (its other
+    columns), n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and
+    kept (the bytes that stay).  A null text counts as empty and stays null, texts under LENGTH
+    bytes stay whole, rows equal in ``doc_id`` and ``text`` are copies of each
+    other, and an empty table gives an empty result.
     """
     texts = docs.select(tables.row_key().alias("row"), "text")
     spans = _repeated_windows(texts).groupBy("row").agg(F.collect_list(F.struct("first", "more")).alias("spans"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    whole = docs.select("doc_id", tables.row_key().alias("row"), "text").join(spans, "row", "left")
-    return whole.select("doc_id", "text", "spans").mapInArrow(
-        _remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    )
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    whole = docs.select(rest.alias("doc"), tables.row_key().alias("row"), "text").join(spans, "row", "left").drop("row")
+    counts = [T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
+    texts = [T.StructField("kept_sha256", T.StringType()), T.StructField("kept", T.BinaryType())]
+    return whole.mapInArrow(_remove, T.StructType([whole.schema["doc"], *counts, *texts]))
+
+
+def cut_documents(docs: DataFrame) -> DataFrame:
+    """The documents with repeated spans cut out of ``text`` and ``n_chars`` following it.
+
+    A character that a cut splits goes as a whole.  Documents of which nothing is
+    left, but something was, are dropped; other columns stay as they are.
+    """
+
+    @F.udf("string", useArrow=True)
+    def whole_characters(kept: bytes | None) -> str | None:
+        return None if kept is None else bytes(kept).decode(errors="ignore")
+
+    found = remove_repeated_spans(docs).filter("n_removed = 0 OR n_removed < n_bytes")
+    text = F.when(F.col("n_removed") > 0, whole_characters("kept")).otherwise(F.col("kept").cast("string"))
+    found = found.select("doc", text.alias("text"))
+    column = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long").alias("n_chars")}
+    return found.select(*[column.get(c, F.col(f"doc.`{c}`")) for c in docs.columns])
 
 
 def removed_spans_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each document of the corpus loses to repeated spans, and a digest of what stays."""
-    return remove_repeated_spans(tables.read(spark, folder, "documents")).drop("kept")
+    found = remove_repeated_spans(tables.read(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from basketry.llm import repeated_spans
-from basketry.llm.repeated_spans import LENGTH, remove_repeated_spans
+from basketry.llm.repeated_spans import LENGTH, cut_documents, remove_repeated_spans
 
 
 def brute_force(texts):
@@ -45,8 +45,8 @@ def made_up_texts():
 def test_matches_brute_force(documents, monkeypatch, together):
     monkeypatch.setattr(repeated_spans, "TOGETHER", together)
     texts = made_up_texts()
-    got = remove_repeated_spans(documents(list(enumerate(texts))).repartition(5)).orderBy("doc_id").collect()
-    assert [r["doc_id"] for r in got] == list(range(len(texts)))
+    got = remove_repeated_spans(documents(list(enumerate(texts))).repartition(5)).orderBy("doc").collect()
+    assert [r["doc"]["doc_id"] for r in got] == list(range(len(texts)))
     want = brute_force([t if t is None or len(t) < 50_000 else "f" * 600 for t in texts])
     for row, expected, text in zip(got, want, texts):
         if text and len(text) >= 50_000:
@@ -61,3 +61,16 @@ def test_odd_tables(documents):
     rows = [(1, text, "x", 5), (1, text, "x", 5), (None, "other", None, None)]
     out = remove_repeated_spans(documents(rows, "doc_id long, text string, row string, key int"))
     assert sorted((r["n_removed"] for r in out.collect())) == [0, 300, 300]
+
+
+def test_cut_documents_keep_their_columns(documents):
+    rng = random.Random(1)
+    shared = "".join(rng.choice("abcdé ") for _ in range(260))
+    rows = [(1, f"first {shared} one", "x", 0), (2, f"second {shared}", None, 0), (3, shared, "z", 0), (4, None, "n", 7), (5, "short", "s", 5)]
+    docs = documents(rows, "doc_id long, text string, doc string, n_chars long")
+    out = cut_documents(docs)
+    assert out.columns == docs.columns
+    got = {r["doc_id"]: r for r in out.collect()}
+    assert sorted(got) == [1, 2, 4, 5]
+    assert got[1]["text"].split() == ["first", "one"] and got[2]["text"].strip() == "second"
+    assert got[1]["n_chars"] == len(got[1]["text"]) and got[5]["doc"] == "s"
