@@ -6,7 +6,7 @@ import re
 import pytest
 import xxhash
 
-from basketry.llm import simhash_groups
+from basketry.llm import components, simhash_groups
 from basketry.llm.components import component_labels
 from basketry.llm.simhash_groups import near_duplicate_groups, near_links
 
@@ -79,7 +79,9 @@ def test_odd_tables(documents):
     assert sorted((str(r["component_id"]) for r in out)) == ["7", "7", "7", "None"]
 
 
-def test_long_chain(spark):
+@pytest.mark.parametrize("pairs_at_once", [1_000_000, 40])
+def test_long_chain(spark, monkeypatch, pairs_at_once):
+    monkeypatch.setattr(components, "PAIRS", pairs_at_once)
     pairs = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 500), (900, 901)], "x long, y long")
     labels = {r["node"]: r["component"] for r in component_labels(pairs).collect()}
     assert labels == {**dict.fromkeys(range(201), 0), 900: 900, 901: 900}
