@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,12 +76,13 @@ def piece_counts(labelled: DataFrame) -> DataFrame:
 class LanguageModel:
     """Log frequencies of words and letter groups, one column per language."""
 
-    def __init__(self, rows: list, totals: dict[tuple[str, int], int]):
+    def __init__(self, rows: pa.Table, totals: dict[tuple[str, int], int]):
+        rows = list(zip(*(rows.column(c).to_pylist() for c in ("lang", "length", "piece", "n")), strict=True))
         self.languages = sorted({lang for lang, _ in totals})
         column = {lang: k for k, lang in enumerate(self.languages)}
         self.places: list[dict[str, int]] = [{} for _ in range(LONGEST_GROUP + 1)]
-        for r in rows:
-            self.places[r["length"]].setdefault(r["piece"], -1)
+        for _, length, piece, _ in rows:
+            self.places[length].setdefault(piece, -1)
         number = 0
         for places in self.places:
             for piece in places:
@@ -88,8 +90,8 @@ class LanguageModel:
                 number += 1
         counts = np.zeros((number, len(self.languages)))
         lengths = np.repeat(np.arange(LONGEST_GROUP + 1), [len(p) for p in self.places])
-        for r in rows:
-            counts[self.places[r["length"]][r["piece"]], column[r["lang"]]] = r["n"]
+        for lang, length, piece, n in rows:
+            counts[self.places[length][piece], column[lang]] = n
         seen = np.array([[totals.get((lang, n), 0) for lang in self.languages] for n in range(LONGEST_GROUP + 1)])
         self.logs = np.log((counts + 0.5) / (seen[lengths] + 0.5 * (number + 1)))
         self.unseen: dict[str, np.ndarray] = {}
@@ -131,7 +133,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     totals = {(r["lang"], r["length"]): r["n"] for r in counts.groupBy("lang", "length").agg(F.sum("n").alias("n")).collect()}
     rank = F.row_number().over(Window.partitionBy("lang", "length").orderBy(F.desc("n"), "piece"))
     most = F.when(F.col("length") == 0, MOST_WORDS).otherwise(MOST_GROUPS)
-    return LanguageModel(counts.withColumn("rank", rank).filter(F.col("rank") <= most).drop("rank").collect(), totals)
+    return LanguageModel(counts.withColumn("rank", rank).filter(F.col("rank") <= most).drop("rank").toArrow(), totals)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
