@@ -124,7 +124,7 @@ def _class_statistics(bits: int):
                 np.add.at(total[k], before[times == k if k < 3 else times >= 3], 1)
             np.add.at(total[4], now, 1)
             total[5, 1:5] += np.bincount(np.minimum(times, 5), minlength=6)[1:5]
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.int64).tobytes()], pa.binary())], ["total"])
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["total"])
 
     return count
 
@@ -141,6 +141,7 @@ class PairModel:
     """All of the model but the pair counts themselves."""
 
     def __init__(self, total: np.ndarray):
+        total = np.rint(total).astype(np.int64)
         self.discount = discounts(total[5, 1:5])
         seen = np.maximum(total[0], 1)
         self.first = total[0].astype(np.float32)
@@ -206,7 +207,7 @@ def perplexities(texts: DataFrame) -> DataFrame:
     bits = min(max(FEWEST_BITS, math.ceil(math.log2(size / SHARD_BYTES + 1))), PAIR_BITS)
     packed = lambda df: df.mapInArrow(_packed(bits), PACKED).repartition("shard")
     totals = packed(texts.filter("trains")).mapInArrow(_class_statistics(bits), "total binary").rdd
-    total = totals.map(lambda r: np.frombuffer(r["total"], np.int64)).treeReduce(np.add)
+    total = totals.map(lambda r: np.frombuffer(r["total"], np.float32)).treeReduce(np.add)
     shared = texts.sparkSession.sparkContext.broadcast(PairModel(total.reshape(6, CLASSES)))
     sums = packed(texts).mapInArrow(_scored(shared, bits), "block long, some binary, sums binary, rows binary")
     return sums.groupBy("block").applyInArrow(_gathered, "row long, log_sum double, n_words long")
