@@ -94,31 +94,27 @@ class LanguageModel:
             counts[self.places[length][piece], column[lang]] = n
         seen = np.array([[totals.get((lang, n), 0) for lang in self.languages] for n in range(LONGEST_GROUP + 1)])
         self.logs = np.log((counts + 0.5) / (seen[lengths] + 0.5 * (number + 1)))
-        self.unseen: dict[str, np.ndarray] = {}
-
-    def _back_off(self, word: str) -> np.ndarray:
-        known = self.unseen.get(word)
-        if known is None:
-            known = np.zeros(len(self.languages))
-            for length in range(LONGEST_GROUP, 0, -1):
-                found = [p for g in letter_groups(word, length) if (p := self.places[length].get(g)) is not None]
-                if found:
-                    known = self.logs[found].mean(0)
-                    break
-            if len(self.unseen) > 100_000:
-                self.unseen.clear()
-            self.unseen[word] = known
-        return known
+
+    def _back_off(self, word: str) -> list[int]:
+        """Places of the longest known letter groups of an unseen word."""
+        for length in range(LONGEST_GROUP, 0, -1):
+            known = self.places[length].get
+            if found := [p for g in letter_groups(word, length) if (p := known(g)) is not None]:
+                return found
+        return []
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = WORD.findall((text or "").lower())
         if not self.languages or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
         found = list(map(self.places[0].get, words))
-        total = self.logs[[p for p in found if p is not None]].sum(0)
-        for word, place in zip(words, found, strict=True):
-            if place is None:
-                total += self._back_off(word)
+        places = [p for p in found if p is not None]
+        weights = [1.0] * len(places)
+        for word in (w for w, p in zip(words, found, strict=True) if p is None):
+            groups = self._back_off(word)
+            places += groups
+            weights += [1 / len(groups)] * len(groups) if groups else []
+        total = np.array(weights) @ self.logs[np.array(places, np.int64)]
         best = int(np.argmax(total))
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
