@@ -76,6 +76,10 @@ def uniform_hash(*cols: Column | str, seed: int = 0) -> Column:
     return F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52)
 
 
+#: Added to a seed where folds are dealt, so that folds and splits are independent.
+FOLD_SEED = 1_000_003
+
+
 def split_by_hash(df: DataFrame, keys: list[str], train_fraction: float, seed: int,
                   part_col: str = "part") -> DataFrame:
     """Label each row ``train`` with probability ``train_fraction``, else ``test``.
@@ -88,5 +92,9 @@ def split_by_hash(df: DataFrame, keys: list[str], train_fraction: float, seed: i
 
 
 def fold_by_hash(df: DataFrame, keys: list[str], folds: int, seed: int, fold_col: str = "fold") -> DataFrame:
-    """Assign each row (unique on ``keys``) to one of ``folds`` folds."""
-    return df.withColumn(fold_col, F.floor(uniform_hash(*keys, seed=seed) * folds).cast("int"))
+    """Assign each row (unique on ``keys``) to one of ``folds`` folds.
+
+    The hash differs from that of :func:`split_by_hash`, so the folds of one
+    part of a split with the same seed are all filled.
+    """
+    return df.withColumn(fold_col, F.floor(uniform_hash(*keys, seed=seed + FOLD_SEED) * folds).cast("int"))

@@ -11,12 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.ranking import bounded
 from basketry.operators.ratings import uniform_hash
 
-# Largest customer sample joined back by broadcast; larger samples use a shuffle join.
-BROADCAST_SAMPLE_LIMIT = 100_000
-
 
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``."""
@@ -34,6 +30,4 @@ def sample_key_history(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
         .limit(n)
         .select(key)
     )
-    if n <= BROADCAST_SAMPLE_LIMIT:
-        chosen = bounded(chosen)
     return df.join(chosen, key, "left_semi")

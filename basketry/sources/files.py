@@ -62,6 +62,13 @@ def job_dir(spark: SparkSession, job: str, *keys: str) -> str:
     return os.path.join(shared_root(spark), _WORK_SUBDIR, job, digest)
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """A value that changes when the files of a Parquet table are replaced or added to."""
+    parts = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    found = spark.read.parquet(path).select(F.xxhash64(*parts).alias("file")).distinct()
+    return str(found.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0])
+
+
 def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (cuts lineage)."""
     shared_root(df.sparkSession)
@@ -71,6 +78,8 @@ def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
 def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Write ``df`` as header CSV, replacing whatever ``path`` held before."""
     writer = df.write.mode("overwrite").option("header", True)
+    # text is written as it is, spaces at its ends included
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
