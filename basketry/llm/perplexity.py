@@ -40,11 +40,33 @@ BROADCAST_IDS = 10_000_000
 HELD_OUT = 5
 QUANTILE = 0.995
 
-PACKED = "shard int, block long, trains boolean, pairs binary, counts binary, rows binary"
+PACKED = "shard int, block long, trains boolean, pairs binary, times binary, places binary, counts binary, rows binary"
+STATISTICS = ["class", "total", "once", "twice", "more", "ends"]
 
 
-def _packed(bits: int):
-    """Pairs of some texts by shard: low bits of each pair, and how many each text has there."""
+def _narrow(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 in as few bytes each as the largest needs; the first byte says how many."""
+    kind = np.min_scalar_type(int(numbers.max(initial=0)))
+    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
+
+
+def _wide(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{packed[0]}", offset=1).astype(np.int64)
+
+
+def _planes(keys: np.ndarray) -> bytes:
+    """Sorted keys by significance of their bytes: the leading ones hardly change, so a shuffle compresses them away."""
+    return keys.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _keys(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+
+
+def _packed(bits: int, by_text: bool):
+    """Pairs of some texts by shard: low bits of each different pair and, of trusted texts, how
+    often it occurs; if `by_text`, also the place of every word's pair among them, and how many
+    words each text has there."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -55,12 +77,14 @@ def _packed(bits: int):
                 for first, last in row_blocks(offsets, BLOCK):
                     block += 1
                     rows = batch.column("row").to_numpy()[first:last]
-                    yield _pack_rows(offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]], rows, bits, block, trains)
+                    yield _pack_rows(offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]], rows, bits, block, trains, by_text)
 
     return pack
 
 
-def _pack_rows(offsets: np.ndarray, data: np.ndarray, rows: np.ndarray, bits: int, block: int, trains: bool) -> pa.RecordBatch:
+def _pack_rows(
+    offsets: np.ndarray, data: np.ndarray, rows: np.ndarray, bits: int, block: int, trains: bool, by_text: bool
+) -> pa.RecordBatch:
     starts, _, names = words(offsets, data)
     text = np.searchsorted(offsets[1:], starts, "right")
     now = names >> np.uint64(64 - CLASS_BITS)
@@ -72,14 +96,16 @@ def _pack_rows(offsets: np.ndarray, data: np.ndarray, rows: np.ndarray, bits: in
     pairs, text = pairs[order].astype(np.uint32), text[order].astype(np.uint32)
     present, begin = np.unique(shard[order], return_index=True)
     ends = np.append(begin[1:], len(pairs))
-    out = [(0, b"", b"", rows.tobytes())]  # whose sums these are
+    out = [(0, b"", b"", b"", b"", rows.tobytes())] if by_text else []  # whose sums these are
     for number, a, b in zip(present.tolist(), begin, ends, strict=True):
+        keys, places, times = np.unique(pairs[a:b], return_inverse=True, return_counts=True)
         counts = np.bincount(text[a:b], minlength=len(rows))
-        out.append((number, pairs[a:b].tobytes(), counts.astype(np.uint32).tobytes(), b""))
-    shards, packed, counts, names = zip(*out, strict=True)
-    columns = [pa.array(shards, pa.int32()), pa.array([block] * len(out)), pa.array([trains] * len(out))]
+        each = (_narrow(places), _narrow(counts)) if by_text else (b"", b"")
+        out.append((number, _planes(keys), _narrow(times) if trains else b"", *each, b""))
+    shards, *packed = zip(*out, strict=True) if out else [()] * 6
+    columns = [pa.array(shards, pa.int32()), pa.array([block] * len(out), pa.int64()), pa.array([trains] * len(out), pa.bool_())]
     return pa.RecordBatch.from_arrays(
-        [*columns, *(pa.array(x, pa.binary()) for x in (packed, counts, names))], ["shard", "block", "trains", "pairs", "counts", "rows"]
+        [*columns, *(pa.array(x, pa.binary()) for x in packed)], ["shard", "block", "trains", "pairs", "times", "places", "counts", "rows"]
     )
 
 
@@ -92,39 +118,42 @@ def _classes(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (plain >> np.uint64(CLASS_BITS)).astype(np.int64), (plain & np.uint64(CLASSES - 1)).astype(np.int64)
 
 
-def _training_pairs(found: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+def _training_pairs(found: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     """The different pairs of a shard's trusted texts, sorted, and their counts."""
-    keys = [np.frombuffer(pairs, np.uint32) for _, trains, pairs, _ in found if trains]
-    return np.unique(np.concatenate([np.zeros(0, np.uint32), *keys]), return_counts=True)
+    trusted = [r for r in found if r["trains"]]
+    keys = np.concatenate([np.zeros(0, np.uint32), *(_keys(r["pairs"]) for r in trusted)])
+    times = np.concatenate([np.zeros(0, np.int64), *(_wide(r["times"]) for r in trusted)])
+    keys, places = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(places, times, len(keys)).astype(np.int64)
 
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> tuple[dict[int, list[tuple]], dict[int, bytes]]:
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> tuple[dict[int, list[dict]], dict[int, bytes]]:
     shards, rows = defaultdict(list), {}
     for batch in batches:
         for r in batch.to_pylist():
             if r["rows"]:
                 rows[r["block"]] = r["rows"]
             else:
-                shards[r["shard"]].append((r["block"], r["trains"], r["pairs"], r["counts"]))
+                shards[r["shard"]].append(r)
     return shards, rows
 
 
 def _class_statistics(bits: int):
-    """What the model keeps per class: its total as a first word, in how many pairs seen once,
-    twice or more it is one, and in how many different pairs it is the second word.  A last
-    row holds how many pairs were seen one to four times."""
+    """What the model keeps per class, for the pairs of each shard: its total as a first word, in
+    how many pairs seen once, twice or more it is one, and in how many different pairs it is the
+    second word.  Class -1 holds how many pairs were seen one to four times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((6, CLASSES), np.int64)
         for shard, found in _by_shard(batches)[0].items():
             keys, times = _training_pairs(found)
             before, now = _classes(_whole_pairs(keys, shard, bits))
-            np.add.at(total[0], before, times)
-            for k in (1, 2, 3):
-                np.add.at(total[k], before[times == k if k < 3 else times >= 3], 1)
-            np.add.at(total[4], now, 1)
-            total[5, 1:5] += np.bincount(np.minimum(times, 5), minlength=6)[1:5]
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["total"])
+            classes, places = np.unique(np.concatenate((before, now)), return_inverse=True)
+            first, second = places[: len(before)], places[len(before) :]
+            seen = [times, times == 1, times == 2, times >= 3]
+            columns = [np.bincount(first, x, len(classes)) for x in seen] + [np.bincount(second, minlength=len(classes))]
+            of_counts = np.bincount(np.minimum(times, 5), minlength=6)[:5]
+            columns = [np.append(c, n).astype(np.int64) for c, n in zip(columns, of_counts, strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(classes, -1)), *map(pa.array, columns)], STATISTICS)
 
     return count
 
@@ -140,9 +169,13 @@ def discounts(times: np.ndarray) -> np.ndarray:
 class PairModel:
     """All of the model but the pair counts themselves."""
 
-    def __init__(self, total: np.ndarray):
-        total = np.rint(total).astype(np.int64)
-        self.discount = discounts(total[5, 1:5])
+    def __init__(self, statistics: pa.Table):
+        classes = statistics.column("class").to_numpy()
+        total = np.zeros((5, CLASSES + 1), np.int64)  # class -1 is the last column
+        for row, name in zip(total, STATISTICS[1:], strict=True):
+            row[classes] = statistics.column(name).to_numpy()
+        self.discount = discounts(total[1:, -1])
+        total = total[:, :-1]
         seen = np.maximum(total[0], 1)
         self.first = total[0].astype(np.float32)
         self.back_off = np.where(total[0] > 0, (self.discount[1:] @ total[1:4]) / seen, 1.0).astype(np.float32)
@@ -165,11 +198,11 @@ def _scored(shared, bits: int):
         sums: dict[int, np.ndarray] = {}
         for shard, found in shards.items():
             keys, times = _training_pairs(found)
-            for block, _, packed, counts in found:
-                pairs, counts = np.frombuffer(packed, np.uint32), np.frombuffer(counts, np.uint32)
+            for r in found:
+                block, pairs, counts = r["block"], _keys(r["pairs"]), _wide(r["counts"])
                 place = np.minimum(np.searchsorted(keys, pairs), max(len(keys) - 1, 0))
                 seen = np.where(keys[place] == pairs, times[place], 0) if len(keys) else np.zeros(len(pairs), np.int64)
-                logs = shared.value.logs(_whole_pairs(pairs, shard, bits), seen)
+                logs = shared.value.logs(_whole_pairs(pairs, shard, bits), seen)[_wide(r["places"])]
                 text = np.repeat(np.arange(len(counts)), counts)
                 part = np.stack([np.bincount(text, logs, len(counts)), counts]).astype(np.float32)
                 sums[block] = sums[block] + part if block in sums else part
@@ -205,11 +238,12 @@ def perplexities(texts: DataFrame) -> DataFrame:
     """(row, log_sum, n_words) of texts given as row, text and trains (part of the model or not)."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max(FEWEST_BITS, math.ceil(math.log2(size / SHARD_BYTES + 1))), PAIR_BITS)
-    packed = lambda df: df.mapInArrow(_packed(bits), PACKED).repartition("shard")
-    totals = packed(texts.filter("trains")).mapInArrow(_class_statistics(bits), "total binary").rdd
-    total = totals.map(lambda r: np.frombuffer(r["total"], np.float32)).treeReduce(np.add)
-    shared = texts.sparkSession.sparkContext.broadcast(PairModel(total.reshape(6, CLASSES)))
-    sums = packed(texts).mapInArrow(_scored(shared, bits), "block long, some binary, sums binary, rows binary")
+    packed = lambda df, by_text: df.mapInArrow(_packed(bits, by_text), PACKED).repartition("shard")
+    counted = packed(texts.filter("trains"), False).mapInArrow(_class_statistics(bits), ", ".join(f"{c} long" for c in STATISTICS))
+    # at most one row per class, so the driver holds a table of fixed size
+    statistics = counted.groupBy("class").agg(*(F.sum(c).alias(c) for c in STATISTICS[1:])).toArrow()
+    shared = texts.sparkSession.sparkContext.broadcast(PairModel(statistics))
+    sums = packed(texts, True).mapInArrow(_scored(shared, bits), "block long, some binary, sums binary, rows binary")
     return sums.groupBy("block").applyInArrow(_gathered, "row long, log_sum double, n_words long")
 
 
