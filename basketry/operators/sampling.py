@@ -1,7 +1,7 @@
 """Row and customer sampling.
 
-Row samples use Spark's Bernoulli sampler: each row occurrence is kept
-independently, so identical purchase rows are drawn independently too.  The
+Row samples hash each row's place in its file: identical purchase rows are drawn
+independently, and a seed gives the same rows however the files are split.  The
 customer sample ranks distinct customers by a seeded hash, which gives every
 customer the same chance whatever their number of rows.
 """
@@ -15,8 +15,9 @@ from basketry.operators.ratings import uniform_hash
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row of a table read from files independently with probability ``fraction``."""
+    place = df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return place.where(uniform_hash("_file", "_row", seed=seed) < fraction).drop("_file", "_row")
 
 
 def sample_key_history(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
