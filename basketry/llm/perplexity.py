@@ -40,33 +40,39 @@ BROADCAST_IDS = 10_000_000
 HELD_OUT = 5
 QUANTILE = 0.995
 
-PACKED = "shard int, block long, trains boolean, pairs binary, times binary, places binary, counts binary, rows binary"
+PACKED = "shard int, block long, trains boolean, pairs binary, times binary, texts binary, rows binary"
 STATISTICS = ["class", "total", "once", "twice", "more", "ends"]
 
 
 def _narrow(numbers: np.ndarray) -> bytes:
-    """Numbers from 0 in as few bytes each as the largest needs; the first byte says how many."""
+    """Numbers from 0, compressed byte by significance: the leading bytes take few different values.
+
+    The first eight bytes say how wide and how many they are.
+    """
     kind = np.min_scalar_type(int(numbers.max(initial=0)))
-    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
+    planes = numbers.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T.tobytes()
+    return np.array([kind.itemsize, len(numbers)], np.uint32).tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _wide(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, f"u{packed[0]}", offset=1).astype(np.int64)
+    width, size = np.frombuffer(packed, np.uint32, 2).tolist()
+    planes = pa.decompress(packed[8:], width * size, "zstd", asbytes=True)
+    whole = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, size).T)
+    return whole.view(f"u{width}").ravel().astype(np.int64)
 
 
-def _planes(keys: np.ndarray) -> bytes:
-    """Sorted keys by significance of their bytes: the leading ones hardly change, so a shuffle compresses them away."""
-    return keys.view(np.uint8).reshape(-1, 4).T.tobytes()
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, which are smaller numbers."""
+    return _narrow(np.diff(keys, prepend=keys.dtype.type(0)))
 
 
-def _keys(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+def _keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_wide(packed)).astype(np.uint32)
 
 
 def _packed(bits: int, by_text: bool):
-    """Pairs of some texts by shard: low bits of each different pair and, of trusted texts, how
-    often it occurs; if `by_text`, also the place of every word's pair among them, and how many
-    words each text has there."""
+    """Pairs of some texts by shard: low bits of each different pair and how often it occurs; if
+    `by_text`, also the texts that hold it, in the order of the pairs."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -96,16 +102,16 @@ def _pack_rows(
     pairs, text = pairs[order].astype(np.uint32), text[order].astype(np.uint32)
     present, begin = np.unique(shard[order], return_index=True)
     ends = np.append(begin[1:], len(pairs))
-    out = [(0, b"", b"", b"", b"", rows.tobytes())] if by_text else []  # whose sums these are
+    lengths = np.bincount(text, minlength=len(rows))
+    out = [(0, b"", b"", b"", np.stack([rows, lengths]).tobytes())] if by_text else []  # whose sums these are
     for number, a, b in zip(present.tolist(), begin, ends, strict=True):
-        keys, places, times = np.unique(pairs[a:b], return_inverse=True, return_counts=True)
-        counts = np.bincount(text[a:b], minlength=len(rows))
-        each = (_narrow(places), _narrow(counts)) if by_text else (b"", b"")
-        out.append((number, _planes(keys), _narrow(times) if trains else b"", *each, b""))
-    shards, *packed = zip(*out, strict=True) if out else [()] * 6
+        by_pair = np.argsort(pairs[a:b], kind="stable")
+        keys, times = np.unique(pairs[a:b][by_pair], return_counts=True)
+        out.append((number, _steps(keys), _narrow(times), _narrow(text[a:b][by_pair]) if by_text else b"", b""))
+    shards, *packed = zip(*out, strict=True) if out else [()] * 5
     columns = [pa.array(shards, pa.int32()), pa.array([block] * len(out), pa.int64()), pa.array([trains] * len(out), pa.bool_())]
     return pa.RecordBatch.from_arrays(
-        [*columns, *(pa.array(x, pa.binary()) for x in packed)], ["shard", "block", "trains", "pairs", "times", "places", "counts", "rows"]
+        [*columns, *(pa.array(x, pa.binary()) for x in packed)], ["shard", "block", "trains", "pairs", "times", "texts", "rows"]
     )
 
 
@@ -199,17 +205,17 @@ def _scored(shared, bits: int):
         for shard, found in shards.items():
             keys, times = _training_pairs(found)
             for r in found:
-                block, pairs, counts = r["block"], _keys(r["pairs"]), _wide(r["counts"])
+                block, pairs = r["block"], _keys(r["pairs"])
                 place = np.minimum(np.searchsorted(keys, pairs), max(len(keys) - 1, 0))
                 seen = np.where(keys[place] == pairs, times[place], 0) if len(keys) else np.zeros(len(pairs), np.int64)
-                logs = shared.value.logs(_whole_pairs(pairs, shard, bits), seen)[_wide(r["places"])]
-                text = np.repeat(np.arange(len(counts)), counts)
-                part = np.stack([np.bincount(text, logs, len(counts)), counts]).astype(np.float32)
-                sums[block] = sums[block] + part if block in sums else part
+                logs = np.repeat(shared.value.logs(_whole_pairs(pairs, shard, bits), seen), _wide(r["times"]))
+                part = np.bincount(_wide(r["texts"]), logs).astype(np.float32)  # up to the last text found here
+                part, other = sorted((part, sums.get(block, part[:0])), key=len, reverse=True)
+                part[: len(other)] += other
+                sums[block] = part
         for block, part in sums.items():
-            some = part[1] > 0
-            packed = np.packbits(some).tobytes()
-            yield _sum_row(block, packed, part[:, some].tobytes(), b"")
+            some = part != 0
+            yield _sum_row(block, np.packbits(some).tobytes(), part[some].tobytes(), b"")
         for block, names in rows.items():
             yield _sum_row(block, b"", b"", names)
 
@@ -225,13 +231,13 @@ def _sum_row(block: int, some: bytes, sums: bytes, rows: bytes) -> pa.RecordBatc
 def _gathered(group: pa.Table) -> pa.Table:
     """Texts of a block with the sum of their log probabilities and their number of words."""
     found = group.to_pylist()
-    rows = np.frombuffer(next(r["rows"] for r in found if r["rows"]), np.int64)
-    total = np.zeros((2, len(rows)))
+    rows, lengths = np.frombuffer(next(r["rows"] for r in found if r["rows"]), np.int64).reshape(2, -1)
+    total = np.zeros(len(rows))
     for r in found:
         if r["some"]:
-            some = np.unpackbits(np.frombuffer(r["some"], np.uint8))[: len(rows)].astype(bool)
-            total[:, some] += np.frombuffer(r["sums"], np.float32).reshape(2, -1)
-    return pa.table({"row": rows, "log_sum": total[0], "n_words": total[1].astype(np.int64)})
+            some = np.flatnonzero(np.unpackbits(np.frombuffer(r["some"], np.uint8)))
+            total[some] += np.frombuffer(r["sums"], np.float32)
+    return pa.table({"row": rows, "log_sum": total, "n_words": lengths})
 
 
 def perplexities(texts: DataFrame) -> DataFrame:
