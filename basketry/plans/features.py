@@ -141,34 +141,20 @@ def best_seller_map_at_12(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- pivot ------------------------------------------------------------------------------
 
-# Widest rating matrix built with one column per article; wider ones use a map column.
-MAX_PIVOT_COLUMNS = 5000
+def pivot_matrix(rated: DataFrame) -> DataFrame:
+    """Customer × article matrix of mean ratings: ``customer_id, ratings``.
 
-
-def pivot_matrix(rated: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
-    """Customer × article matrix of mean ratings; absent cells are null.
-
-    With at most ``max_columns`` distinct articles the result has one column
-    per article (the pivot values are listed explicitly so Spark need not
-    collect them itself).  Beyond that a ``ratings`` map column holds each
-    customer's row, which keeps the matrix distributed at any width.
+    Each customer's row is a map from article to rating, so the matrix has the
+    same shape for any catalogue; an absent article looks up as null.
     """
-    articles = rated.select("article_id").distinct()
-    n = articles.count()
-    if n <= max_columns:
-        values = [r[0] for r in articles.orderBy("article_id").collect()]
-        return rated.groupBy("customer_id").pivot("article_id", values).agg(F.avg("rating"))
     cells = rated.groupBy("customer_id", "article_id").agg(F.avg("rating").alias("rating"))
-    return cells.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("article_id", "rating"))).alias("ratings"))
+    row = F.map_from_entries(F.collect_list(F.struct("article_id", "rating")))
+    return cells.groupBy("customer_id").agg(row.alias("ratings"))
 
 
 def unpivot_matrix(matrix: DataFrame) -> DataFrame:
     """Turn a matrix from ``pivot_matrix`` back into ``customer_id, article_id, rating`` without empty cells."""
-    if "ratings" in matrix.columns and dict(matrix.dtypes)["ratings"].startswith("map"):
-        long = matrix.select("customer_id", F.explode("ratings").alias("article_id", "rating"))
-    else:
-        values = [c for c in matrix.columns if c != "customer_id"]
-        long = matrix.unpivot("customer_id", values, "article_id", "rating")
+    long = matrix.select("customer_id", F.explode("ratings").alias("article_id", "rating"))
     return long.where(F.col("rating").isNotNull())
 
 

@@ -29,12 +29,17 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns(fixes) if fixes else df
 
 
+# What the CSV reader puts in place of an empty cell before it becomes null; no text holds it.
+EMPTY_CELL = "\u0000"
+
+
 def read_typed(spark: SparkSession, path: str, schema, fmt: str | None = None) -> DataFrame:
     """Read ``path`` with a declared schema.
 
     ``fmt`` is ``parquet`` or ``csv``; by default it follows the path's suffix
     (a folder of CSV parts is read with ``fmt="csv"``).  CSV input must carry a
-    header line; compressed parts are read like plain ones.
+    header line; compressed parts are read like plain ones.  An empty cell is
+    null, a quoted empty cell (``""``) is empty text.
     """
     if fmt is None:
         fmt = "csv" if ".csv" in os.path.basename(path.rstrip("/")) else "parquet"
@@ -44,6 +49,7 @@ def read_typed(spark: SparkSession, path: str, schema, fmt: str | None = None) -
             .option("header", True)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
+            .option("nullValue", EMPTY_CELL)
             .csv(path)
         )
     else:
