@@ -116,7 +116,10 @@ def served_map_at_12(lists: DataFrame, best: DataFrame, actual: DataFrame, name:
     * ``name``: customers with a list in ``lists`` are scored with it,
       everybody else with ``best``, as the recommendation jobs serve them;
     * ``best_sellers``: everybody scored with ``best``.
+
+    The lists are read several times, so they are written down first.
     """
+    lists = files.checkpointed(lists)
     listed = lists.select("customer_id").distinct()
     covered = actual.join(listed, "customer_id", "left_semi")
     uncovered = actual.join(listed, "customer_id", "left_anti")
@@ -141,6 +144,7 @@ def best_seller_map_at_12(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- pivot ------------------------------------------------------------------------------
 
+
 def pivot_matrix(rated: DataFrame) -> DataFrame:
     """Customer × article matrix of mean ratings: ``customer_id, ratings``.
 

@@ -407,21 +407,27 @@ LEFT JOIN (SELECT DISTINCT article_id FROM article_catalogue) a ON p.article_id
 
 
 def quality_report(purchases: DataFrame, profiles: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """One row of validation counts over the raw purchase rows."""
-    known_customers = profiles.select("customer_id").distinct().withColumn("_known_c", F.lit(1))
-    known_articles = catalogue.select("article_id").distinct().withColumn("_known_a", F.lit(1))
-    flagged = purchases.join(known_customers, "customer_id", "left").join(known_articles, "article_id", "left")
-    main = flagged.agg(
+    """One row of validation counts over the raw purchase rows.
+
+    Ids are looked up once each, with their number of rows, not once per row.
+    """
+
+    def id_counts(known: DataFrame, key: str, name: str) -> DataFrame:
+        listed = known.select(key).distinct().withColumn("_known", F.lit(True))
+        unknown_rows = F.sum(F.when(F.col("_known").isNull(), F.col("_n")).otherwise(0))
+        return ranking.item_counts(purchases, key, "_n").join(listed, key, "left").agg(
+            F.coalesce(unknown_rows, F.lit(0)).alias(f"n_unknown_{name}"), F.count(F.lit(1)).alias(f"n_{name}s")
+        )
+
+    main = purchases.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(F.col("price").isNull(), True)).alias("n_null_price"),
-        F.count(F.when(F.col("_known_c").isNull(), True)).alias("n_unknown_customer"),
-        F.count(F.when(F.col("_known_a").isNull(), True)).alias("n_unknown_article"),
         F.min("t_dat").alias("first_day"),
         F.max("t_dat").alias("last_day"),
     )
     distinct_rows = purchases.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    customers = purchases.select("customer_id").distinct().agg(F.count(F.lit(1)).alias("n_customers"))
-    articles = purchases.select("article_id").distinct().agg(F.count(F.lit(1)).alias("n_articles"))
+    customers = id_counts(profiles, "customer_id", "customer")
+    articles = id_counts(catalogue, "article_id", "article")
     return (
         main.crossJoin(distinct_rows).crossJoin(customers).crossJoin(articles)
         .select(
