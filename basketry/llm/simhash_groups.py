@@ -142,7 +142,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, radius: int) -> DataFra
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns one row
     per input row: doc_id, row (a key of id and text), print (the fingerprint as
-    a signed long) and component_id, the smallest doc_id that can be reached.
+    a signed long), component (a key of the group, never null) and component_id,
+    the smallest doc_id that can be reached.
     A null or blank text has fingerprint zero and links like any other; null
     ids never name a component; an empty table gives an empty result.
     """
@@ -152,7 +153,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, radius: int) -> DataFra
     named = first.join(labels, "print", "left").withColumn("component", F.coalesce("component", "print"))
     named = tables.save(named, "fingerprint-components")
     lowest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    return found.join(named.join(lowest, "component").select("print", "component_id"), "print", "left")
+    return found.join(named.join(lowest, "component").select("print", "component", "component_id"), "print", "left")
 
 
 def simhash_report(spark: SparkSession, folder: str) -> DataFrame:

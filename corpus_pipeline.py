@@ -21,9 +21,13 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each SimHash group: the one with the smallest id."""
+    """One row of each SimHash group: the one with the smallest id, or any if none has an id."""
     groups = simhash_groups.near_duplicate_groups(docs, shingle=3, radius=3)
-    return _rows_of(docs, groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row").distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = _keyed(docs).join(groups.groupBy("component").agg(first).select("first.row"), "row", "left_semi")
+    # rows equal in id and text share a key; their other columns settle which of them stays
+    others = F.struct(F.lit(0), *(F.col("doc").getField(c) for c in docs.columns if c not in ("doc_id", "text")))
+    return kept.groupBy("row").agg(F.min_by("doc", others.cast("string")).alias("doc")).select("doc.*")
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,10 +54,13 @@ STAGES = [
 ]
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("doc"), tables.row_key().alias("row"))
+
+
 def _rows_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents, all columns unchanged, whose key is among `keys`."""
-    keyed = docs.select(F.struct("*").alias("doc"), tables.row_key().alias("row"))
-    return keyed.join(keys, "row", "left_semi").select("doc.*")
+    return _keyed(docs).join(keys, "row", "left_semi").select("doc.*")
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:

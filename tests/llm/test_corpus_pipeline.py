@@ -1,6 +1,7 @@
 """The whole pipeline on a small corpus with cases planted in it."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -18,7 +19,10 @@ def test_planted_cases(spark, tmp_path):
     sharing = [(3000 + i, f"{prose(100)} {passage} {prose(70)}", "en", "s2") for i in range(5)]
     short = [(4000 + i, prose(20), "en", "s1") for i in range(5)]
     odd = [(5000, None, None, None), (5001, "", "en", None)]
-    docs = spark.createDataFrame(clean + copies + leaked + sharing + short + odd, "doc_id long, text string, lang string, source string")
+    repeated = [*clean[20:30], *clean[20:30], *((i, text.capitalize(), "en", "s0") for i, text, _, _ in clean[30:40])]
+    nameless = [(None, t, "en", "s1") for text in (prose(150) for _ in range(5)) for t in (text, text, text.capitalize())]
+    planted = clean + copies + repeated + nameless + leaked + sharing + short + odd
+    docs = spark.createDataFrame(planted, "doc_id long, text string, lang string, source string")
     docs.withColumn("n_chars", F.char_length("text").cast("long")).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
 
@@ -28,7 +32,9 @@ def test_planted_cases(spark, tmp_path):
         assert kept.columns == docs.columns + ["n_chars"]
     rows = {r["doc_id"]: r["text"] for r in kept.collect()}
     assert {r[0] for r in clean} <= set(rows)
-    assert all(rows[r[0]] == r[1] for r in clean)
+    assert all(rows[r[0]].lower() == r[1] for r in clean)
+    times = Counter(r["text"].lower() for r in kept.collect())
+    assert all(times[r[1].lower()] == 1 for r in clean + repeated + nameless)
     assert sorted(set(rows) & {r[0] for r in copies + leaked + short + odd}) == []
     assert all(r[0] in rows and passage not in rows[r[0]] for r in sharing)
 
