@@ -23,12 +23,20 @@ from basketry.llm.text_bytes import row_blocks, text_buffer, words
 #: Phrases whose every place is reported, and the label each gives.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+#: The standard file header up to its version, with "gnu general" so that lesser and Affero licences differ.
+GPL_HEADER = "GNU General Public License as published by the Free Software Foundation"
+
 #: Opening words of common licence notices: label, notice, and the phrase that must stand in it.
 NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "free of charge"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0", "apache license version 2"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3", "general public license version 3"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2", "general public license version 2"),
+    *(
+        (f"GPL-{number}.0", f"under the terms of the {GPL_HEADER}, {version} {number}", f"{GPL_HEADER} {version} {number}".lower())
+        for number in (3, 2)
+        for version in ("either version", "version")
+    ),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "source and binary forms"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license"),

@@ -40,5 +40,30 @@ def test_notices_survive_an_edit(documents):
     assert all(labels[i] == [""] for i in range(60))
 
 
+HEADER = """
+ * This program is free software{mark} you can redistribute it and/or modify
+ * it under the terms of the GNU {kind}General Public License as published by
+ * the Free Software Foundation{then} {version} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {kind}General Public License for more details.
+"""
+
+
+def test_standard_gpl_headers(documents):
+    rows = [
+        (1, HEADER.format(mark=":", kind="", then=",", version="either version 3")),
+        (2, HEADER.format(mark=";", kind="", then=";", version="either version 2")),
+        (3, HEADER.format(mark=";", kind="", then=";", version="version 2")),
+        (4, HEADER.format(mark=":", kind="Lesser ", then=",", version="either version 3")),
+        (5, HEADER.format(mark=":", kind="Affero ", then=",", version="either version 3")),
+    ]
+    labels = {r["doc_id"]: r["labels"] for r in scan_licenses(documents(rows)).collect()}
+    assert labels == {1: "GPL-3.0,gpl", 2: "GPL-2.0,gpl", 3: "GPL-2.0,gpl", 4: "gpl", 5: "gpl"}
+
+
 def test_empty_table(documents):
     assert scan_licenses(documents([])).count() == 0
