@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketry.llm import tables
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Labelled texts that the model is fitted on, at most about so many, drawn by a hash of the row.
+#: Different labelled texts that the model is fitted on, at most about so many, drawn by a hash of the text.
 TRAINING_TEXTS = 60_000
 #: Entries of the model for each language: words, and letter groups of each length.
 MOST_WORDS, MOST_GROUPS = 50_000, 20_000
@@ -119,13 +119,29 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def fit(labelled: DataFrame) -> LanguageModel:
-    """Fit on about TRAINING_TEXTS of the rows with a text and a lang; other columns are not read."""
+def even_quota(sizes: list[int], most: int) -> float:
+    """How many texts each language may give, so that all give `most` together and small ones give all."""
+    for k, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - k) >= most:
+            return most / (len(sizes) - k)
+        most -= size
+    return float("inf")
+
+
+def training_texts(labelled: DataFrame) -> DataFrame:
+    """(text, lang) of about TRAINING_TEXTS different texts, spread evenly over the languages."""
     labelled = labelled.select("text", "lang").dropna()
-    share = TRAINING_TEXTS / max(labelled.count(), 1)
-    if share < 1:
-        labelled = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    counts = tables.save(piece_counts(labelled), "language-pieces")
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    quota = even_quota(list(sizes.values()), TRAINING_TEXTS)
+    below = [(lang, int(min(1.0, quota / n) * (1 << 30))) for lang, n in sizes.items()]
+    below = labelled.sparkSession.createDataFrame(below, "lang string, below long")
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("below")
+    return labelled.join(F.broadcast(below), "lang").filter(drawn).select("text", "lang").distinct()
+
+
+def fit(labelled: DataFrame) -> LanguageModel:
+    """Fit on the training texts among the rows with a text and a lang; other columns are not read."""
+    counts = tables.save(piece_counts(training_texts(labelled)), "language-pieces")
     totals = {(r["lang"], r["length"]): r["n"] for r in counts.groupBy("lang", "length").agg(F.sum("n").alias("n")).collect()}
     rank = F.row_number().over(Window.partitionBy("lang", "length").orderBy(F.desc("n"), "piece"))
     most = F.when(F.col("length") == 0, MOST_WORDS).otherwise(MOST_GROUPS)

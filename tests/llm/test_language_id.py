@@ -45,3 +45,14 @@ def test_training_bound(documents, monkeypatch):
     monkeypatch.setattr(language_id, "TRAINING_TEXTS", 20)
     model = fit(documents([(f"word{chr(97 + i % 26)}x{i}", "en") for i in range(400)], "text string, lang string"))
     assert 1 < len(model.places[0]) < 60
+
+
+def test_rare_languages_and_repeated_texts(documents, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_TEXTS", 100)
+    common = [(f"the house number {i}", "en") for i in range(3000)] + [(f"das haus nummer {i}", "de") for i in range(2000)]
+    rare = [(f"talo numero {i}", "fi") for i in range(10)]
+    labelled = documents(common + rare + [("the same words", "en")] * 1500, "text string, lang string")
+    drawn = [tuple(r) for r in language_id.training_texts(labelled).collect()]
+    assert len(set(drawn)) == len(drawn) and set(rare) <= set(drawn)
+    assert all(20 < sum(lang == its for _, its in drawn) < 80 for lang in ("en", "de"))
+    assert fit(labelled).predict("talo")[0] == "fi"
