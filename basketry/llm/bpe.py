@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.llm import tables
-from basketry.llm.text_bytes import row_blocks, text_buffer
+from basketry.llm.text_bytes import row_blocks, runs, text_buffer
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -232,12 +232,6 @@ class KnownWords:
         return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
 
 
-def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, as many as its length says, one run after another."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
-
-
 def split_words(text: str) -> list[str]:
     if text.isascii() or not LATER_LETTERS.search(text):
         return WORDS.findall(text)
