@@ -57,14 +57,14 @@ def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
-def _byte_table(wanted) -> np.ndarray:
+def byte_table(wanted) -> np.ndarray:
     return np.array([wanted(b) for b in range(256)])
 
 
 #: A-Z as a-z, every other byte as it is.
-LOWER = _byte_table(lambda b: b + 32 if 65 <= b <= 90 else b).astype(np.uint8)
+LOWER = byte_table(lambda b: b + 32 if 65 <= b <= 90 else b).astype(np.uint8)
 #: Bytes of words: digits, letters and everything beyond ASCII.
-IS_WORD = _byte_table(lambda b: 48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 128)
+IS_WORD = byte_table(lambda b: 48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 128)
 #: A random 64-bit name for each byte value.
 BYTE_NAMES = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
 #: Odd, so that it has an inverse modulo 2^64.
@@ -82,10 +82,10 @@ POWERS = _powers(BASE, WORD_BLOCK)
 INVERSE_POWERS = _powers(pow(BASE, -1, 2**64), WORD_BLOCK)
 
 
-def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and 64-bit name of each lower-cased word; no word crosses a row's end."""
+def words(offsets: np.ndarray, data: np.ndarray, word_bytes: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and 64-bit name of each lower-cased word, a run of `word_bytes`; no word crosses a row's end."""
     is_word = np.zeros(len(data) + 2, bool)
-    is_word[1:-1] = IS_WORD[data]
+    is_word[1:-1] = word_bytes[data]
     edges = is_word[1:] != is_word[:-1]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
     inner = np.unique(inner[is_word[inner] & is_word[inner + 1]])  # words that meet at a row's end
