@@ -15,7 +15,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +45,11 @@ WORD_END = regex.compile(r"(?<=\S)(?=\s)|(?<=[A-Za-zÀ-ÖØ-öø-ɏА-яぁ-ゖ
 
 #: Text that is split at once, and words that wait for their tokens.
 BLOCK = 4 << 20
-MOST_WAITING = 1 << 20
+MOST_WAITING = 1 << 18
 #: Words whose tokens a task remembers.
-MOST_WORDS = 1 << 19
+MOST_WORDS = 1 << 18
 #: Leaves of all trees that are built at once.
-LEAVES = 1 << 20
+LEAVES = 1 << 18
 NO_PAIR = np.int64(2**62)
 
 
@@ -265,9 +264,10 @@ def decode_documents(coded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``coded`` with the text that its ``ids`` spell; bytes that are no UTF-8 become U+FFFD, null ids an empty text."""
     shared = coded.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("string")
-    def spell(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda row: "" if row is None else shared.value.decode(row).decode(errors="replace"))
+    @F.arrow_udf("string")
+    def spell(ids: pa.Array) -> pa.Array:
+        tokens, ends = ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy()).tolist()
+        return pa.array([shared.value.decode(tokens[a:b]).decode(errors="replace") for a, b in zip([0, *ends], ends, strict=False)], pa.string())
 
     return coded.withColumn("text", spell("ids"))
 
