@@ -27,13 +27,15 @@ LONGEST = 4
 LEAST_COUNT = 30
 MOST_PHRASES = 2000
 BLOCK = 4 << 20
+#: Phrases are first counted by so many bits of their names, which is half the data to shuffle and still tells nearly all apart.
+SHORT_BITS = 40
 SLOT_BITS = 27
 
 
 class NameFilter:
-    """Which 64-bit names may be frequent: a bitmap of fixed size, whatever the number of names.
+    """Which short names may be frequent: a bitmap of fixed size, whatever the number of names.
 
-    A name sets the bits of two of its parts, so a frequent one is always found; some
+    A name sets the bits of its two ends, so a frequent one is always found; some
     others are too, which costs time but no correctness.
     """
 
@@ -42,18 +44,21 @@ class NameFilter:
 
     def add(self, names: DataFrame) -> None:
         """Take in a table of names, of any size; the tasks combine their bits before they arrive here."""
-        low = F.shiftrightunsigned("name", 63 - 2 * SLOT_BITS).bitwiseAND(F.lit((1 << SLOT_BITS) - 1))
-        slots = names.select(F.explode(F.array(F.shiftrightunsigned("name", 64 - SLOT_BITS), low)).alias("slot"))
+        low, high = F.col("name").bitwiseAND(F.lit((1 << SLOT_BITS) - 1)), F.shiftright("name", SHORT_BITS - SLOT_BITS)
+        slots = names.select(F.explode(F.array(low, high)).alias("slot"))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(F.lit(63)).cast("int"))
         found = slots.groupBy(F.shiftright("slot", 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
         self.bits[found["place"].to_numpy()] |= found["bits"].to_numpy()
 
     def has(self, names: np.ndarray) -> np.ndarray:
-        low = (names >> np.uint64(63 - 2 * SLOT_BITS)) & np.uint64((1 << SLOT_BITS) - 1)
-        return self._is_set(names >> np.uint64(64 - SLOT_BITS)) & self._is_set(low)
+        return self._is_set(names & ((1 << SLOT_BITS) - 1)) & self._is_set(names >> (SHORT_BITS - SLOT_BITS))
 
     def _is_set(self, slots: np.ndarray) -> np.ndarray:
-        return (self.bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)).astype(np.int64)) & 1 > 0
+        return (self.bits[slots >> 6] >> (slots & 63)) & 1 > 0
+
+
+def short_names(names: np.ndarray) -> np.ndarray:
+    return (names >> np.uint64(64 - SHORT_BITS)).astype(np.int64)
 
 
 def _language_names(languages: pa.Array) -> tuple[np.ndarray, list[str]]:
@@ -88,7 +93,7 @@ class Block:
                 alive = alive[:-1] & alive[1:] & self.joined[: len(names)]
             at = np.flatnonzero(alive)
             if length <= filtered:
-                at = at[frequent.has(names[at])]
+                at = at[frequent.has(short_names(names[at]))]
                 alive = np.zeros(len(names), bool)
                 alive[at] = True
             yield length, at, names[at]
@@ -116,7 +121,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[Block]:
 
 
 def _frequent_names(docs: DataFrame, least: int) -> NameFilter:
-    """The names of all phrases below the greatest length that stand `least` times in a language."""
+    """The names of all phrases below the greatest length that stand `least` times in a language, and of few others."""
     frequent = NameFilter()
     for length in range(1, LONGEST):
         shared = docs.sparkSession.sparkContext.broadcast(frequent)
@@ -126,8 +131,8 @@ def _frequent_names(docs: DataFrame, least: int) -> NameFilter:
                 for block in _blocks(batch):
                     for reached, _, names in block.phrases(shared.value, length - 1):
                         if reached == length:
-                            found, counts = np.unique(names, return_counts=True)
-                            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["name", "count"])
+                            found, counts = np.unique(short_names(names), return_counts=True)
+                            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["name", "count"])
 
         counted = docs.mapInArrow(count, "name long, count long").groupBy("name").agg(F.sum("count").alias("count"))
         frequent.add(counted.filter(F.col("count") >= least).select("name"))
