@@ -231,8 +231,16 @@ class KnownWords:
         return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
 
 
+def _has_later_letters(text: str) -> bool:
+    try:
+        text.encode("latin-1")  # much faster than the search, and enough for most texts
+    except UnicodeEncodeError:
+        return bool(LATER_LETTERS.search(text))
+    return False
+
+
 def split_words(text: str) -> list[str]:
-    if text.isascii() or not LATER_LETTERS.search(text):
+    if not _has_later_letters(text):
         return WORDS.findall(text)
     ends = np.cumsum([len(word) for word in WORDS.findall(LATER_LETTERS.sub(SYMBOL, text))]).tolist()
     return [text[a:b] for a, b in zip([0, *ends], ends, strict=False)]
