@@ -88,6 +88,23 @@ def fill_with_fallback(customers: DataFrame, recs: DataFrame, fallback: DataFram
     return out
 
 
+def fill_up(customers: DataFrame, recs: DataFrame, popular: DataFrame, k: int = TOP_K,
+            user: str = "customer_id", items: str = "items") -> DataFrame:
+    """Give every customer ``k`` items: their own list first, then the most popular ones it lacks.
+
+    ``popular`` is a one-row ``fallback`` list as :func:`best_seller_list`
+    makes it; with ``2 * k`` entries it fills any list.  Returns
+    ``customer_id, prediction``; customers must be distinct.
+    """
+    own = F.coalesce(F.col(items), F.array().cast("array<string>"))
+    filled = F.slice(F.array_distinct(F.concat(own, F.coalesce("fallback", F.array().cast("array<string>")))), 1, k)
+    return (
+        customers.join(recs, user, "left")
+        .crossJoin(bounded(popular))
+        .select(user, format_prediction(filled).alias("prediction"))
+    )
+
+
 def all_customers(*id_frames: DataFrame, user: str = "customer_id") -> DataFrame:
     """Distinct union of the customer ids of several frames."""
     frames = [f.select(user) for f in id_frames]
