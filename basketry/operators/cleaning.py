@@ -91,3 +91,19 @@ def lump_top_labels(df: DataFrame, column: str, num: int = 10, out_col: str | No
         .withColumn(out_col, F.coalesce(F.col("_kept"), F.lit(other)))
         .drop("_kept")
     )
+
+
+def match_ids(rows: DataFrame, known: DataFrame, column: str, prefix: str = "0", out: str = "matched") -> DataFrame:
+    """Add ``out``, the id of ``known`` that ``column`` means, or null.
+
+    An id that is known as it is stays; another one matches if it is known once
+    ``prefix`` is put before it, as ids lose a leading zero when read as
+    numbers.  Ids are compared as exact text.  One lookup table serves both
+    cases, so the rows are joined once.
+    """
+    ids = known.select(F.col(column).alias(out)).distinct()
+    exact = ids.select(F.col(out).alias(column), out, F.lit(0).alias("_mended"))
+    shortened = ids.where(F.col(out).startswith(prefix)).select(
+        F.substring(out, len(prefix) + 1, 1 << 30).alias(column), out, F.lit(1).alias("_mended"))
+    lookup = exact.unionByName(shortened).groupBy(column).agg(F.min_by(out, "_mended").alias(out))
+    return rows.join(lookup, column, "left")

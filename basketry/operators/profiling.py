@@ -5,9 +5,8 @@ Several columns are profiled in one scan by turning each row into one
 grouping aggregates partially before the shuffle, so the fan-out costs scan
 work, not network.
 
-Exact quantiles use Spark's ``percentile``, whose buffer is a map from value
-to count: memory grows with the number of *distinct* values per group, not
-rows.  For unbounded continuous columns use ``approx_quantiles``.
+Exact quantiles are picked from value counts sorted over many tasks, so no task
+holds all values; ``approx_quantiles`` is cheaper where an estimate will do.
 """
 
 from __future__ import annotations
@@ -17,7 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators import ordering
 from basketry.operators.ranking import bounded
+from basketry.sources.files import checkpointed
 
 
 def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -151,28 +152,20 @@ def expected_frequencies(df: DataFrame, a: str, b: str) -> DataFrame:
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def quartile_columns(value: str) -> list[Column]:
-    q = F.percentile(F.col(value), F.array(*[F.lit(p) for p in QUARTILES]))
-    return [q.alias("_q")]
+def quartile_columns(quantiles: str = "quantiles") -> list[Column]:
+    return [F.col(quantiles)[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))]
 
 
-def describe_numeric(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def describe_numeric(df: DataFrame, value: str) -> DataFrame:
     """n, mean, sample deviation, min, linear-interpolated quartiles and max of non-null values."""
-    base = df.where(F.col(value).isNotNull())
-    aggs = [
-        F.count(F.col(value)).alias("n"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        *quartile_columns(value),
-        F.max(value).alias("max"),
-    ]
-    out = base.groupBy(*by).agg(*aggs) if by else base.agg(*aggs)
-    return out.select(
-        *by, "n", "mean", "std", "min",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-        "max",
-    )
+    moments = df.agg(F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"))
+    return _with_quartiles(df, value, moments).select("n", "mean", "std", "min", *quartile_columns(), "max")
+
+
+def _with_quartiles(df: DataFrame, value: str, moments: DataFrame) -> DataFrame:
+    """Add ``min, quantiles, max`` to a one-row table; null when there are no values."""
+    found = ordering.quantiles(df, value, QUARTILES).drop("n")
+    return moments.join(bounded(found), F.lit(True), "left")
 
 
 def corrected_moments(n: Column, g1: Column, g2: Column, std: Column) -> tuple[Column, Column]:
@@ -191,22 +184,17 @@ def corrected_moments(n: Column, g1: Column, g2: Column, std: Column) -> tuple[C
 
 def numeric_profile(df: DataFrame, value: str) -> DataFrame:
     """One-row profile: summary, range, coefficient of variation and corrected moments."""
-    base = df.where(F.col(value).isNotNull())
-    stats = base.agg(
-        F.count(F.col(value)).alias("n"),
+    moments = df.agg(
+        F.count(value).alias("n"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        *quartile_columns(value),
-        F.max(value).alias("max"),
         F.skewness(value).alias("_g1"),
         F.kurtosis(value).alias("_g2"),
     )
+    stats = _with_quartiles(df, value, moments)
     skew, kurt = corrected_moments(F.col("n"), F.col("_g1"), F.col("_g2"), F.col("std"))
     return stats.select(
-        "n", "mean", "std", "min",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-        "max",
+        "n", "mean", "std", "min", *quartile_columns(), "max",
         (F.col("max") - F.col("min")).alias("range"),
         F.try_divide(F.col("std"), F.col("mean")).alias("cv"),
         skew.alias("skewness"),
@@ -217,71 +205,80 @@ def numeric_profile(df: DataFrame, value: str) -> DataFrame:
 def box_summary(df: DataFrame, value: str, by: str) -> DataFrame:
     """Box-plot numbers per ``by`` value with Tukey whiskers at 1.5 IQR.
 
-    Two passes: quartiles per group, then whisker ends and outlier counts
-    against the (small, per-group) quartile table.
+    The rows are read once, to count each different value of a group; the
+    quartiles, whisker ends and outliers all come from these counts.
     """
-    groups = df.select(by).distinct()
-    base = df.where(F.col(value).isNotNull())
-    stats = describe_numeric(base, value, [by]).drop("mean", "std")
-    fences = stats.select(
-        by,
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
-    )
-    v = F.col(value)
-    whiskers = (
-        base.join(fences, by)
-        .groupBy(by)
-        .agg(
-            F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
-            F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-        )
-    )
-    out = groups.join(stats, by, "left").join(whiskers, by, "left")
-    outliers = (
-        base.join(whiskers, by)
-        .groupBy(by)
-        .agg(F.count(F.when((v < F.col("lower_whisker")) | (v > F.col("upper_whisker")), True)).alias("n_outliers"))
-    )
-    return out.join(outliers, by, "left").select(
-        by,
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker",
-        F.when(F.col("n").isNull(), F.lit(0)).otherwise(F.coalesce(F.col("n_outliers"), F.lit(0))).cast("long").alias("n_outliers"),
+    counts = checkpointed(df.groupBy(by, value).agg(F.count(F.lit(1)).alias("_rows")))
+    stats = ordering.count_quantiles(counts, value, "_rows", QUARTILES, [by]).select(
+        by, "n", "min", *quartile_columns(), "max")
+    v, reach = F.col(value), 1.5 * (F.col("q3") - F.col("q1"))
+    placed = counts.where(v.isNotNull()).join(bounded(stats), by)
+    inside = v.between(F.col("q1") - reach, F.col("q3") + reach)
+    whiskers = placed.groupBy(by).agg(
+        F.min(F.when(v >= F.col("q1") - reach, v)).alias("lower_whisker"),
+        F.max(F.when(v <= F.col("q3") + reach, v)).alias("upper_whisker"),
+        F.sum(F.when(inside, 0).otherwise(F.col("_rows"))).alias("n_outliers"),
     )
+    found = counts.select(by).distinct().join(stats, by, "left").join(whiskers, by, "left").fillna(0, ["n", "n_outliers"])
+    return found.select(by, "n", "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker", "n_outliers")
 
 
-def category_distributions(df: DataFrame, value: str, category_columns: Sequence[str],
-                           max_labels: int = 10, other: str = "Other") -> DataFrame:
-    """Distribution of ``value`` within each label of each category column.
+DISTRIBUTION = ["category_column", "number_column", "label"]
+
 
-    Labels beyond the ``max_labels`` commonest (by rows, ties by label) and
-    nulls are lumped into ``other`` once.  One row per (column_name, label).
+def label_value_counts(df: DataFrame, categories: Sequence[str], numbers: Sequence[str],
+                       max_labels: int = 10, other: str = "Other") -> DataFrame:
+    """Rows per category column, number column, label and value: ``*DISTRIBUTION, value, rows``.
+
+    Labels beyond the ``max_labels`` commonest of a category column (by rows,
+    ties by label) and nulls are lumped into ``other`` once.  ``df`` is read once,
+    whatever the number of columns; labels are lumped after counting.
     """
-    long = long_values(df, category_columns, keep=[value]).withColumnRenamed("value", "label")
-    label_rows = (
-        long.where(F.col("label").isNotNull()).groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    w = Window.partitionBy("column_name").orderBy(F.desc("_rows"), F.asc("label"))
-    kept = (
-        label_rows.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= max_labels)
-        .select(F.col("column_name").alias("_kcol"), F.col("label").alias("_kept"))
-    )
-    lumped = (
-        long.join(bounded(kept), (F.col("column_name") == F.col("_kcol")) & (F.col("label") == F.col("_kept")), "left")
-        .select("column_name", F.coalesce(F.col("_kept"), F.lit(other)).alias("label"), F.col(value))
-    )
-    stats = lumped.groupBy("column_name", "label").agg(
-        F.count(F.col(value)).alias("n"),
-        F.min(value).alias("min"),
-        F.percentile(F.col(value), F.array(*[F.lit(p) for p in QUARTILES])).alias("_q"),
-        F.max(value).alias("max"),
-    )
-    return stats.select(
-        "column_name", "label", "n", "min",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max",
-    )
+    labels = F.array(*[F.struct(F.lit(c).alias("category_column"), F.col(c).cast("string").alias("label")) for c in categories])
+    values = F.array(*[F.struct(F.lit(c).alias("number_column"), F.col(c).cast("double").alias("value")) for c in numbers])
+    long = df.select(F.inline(labels), values.alias("_values")).select("category_column", "label", F.inline("_values"))
+    counts = checkpointed(long.groupBy(*DISTRIBUTION, "value").agg(F.count(F.lit(1)).alias("rows")))
+    label_rows = counts.where((F.col("number_column") == numbers[0]) & F.col("label").isNotNull()).groupBy(
+        "category_column", "label").agg(F.sum("rows").alias("_rows"))
+    order = Window.partitionBy("category_column").orderBy(F.desc("_rows"), F.asc("label"))
+    kept = label_rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= max_labels)
+    kept = kept.select("category_column", "label", F.col("label").alias("_kept"))
+    lumped = counts.join(bounded(kept), ["category_column", "label"], "left").withColumn(
+        "label", F.coalesce("_kept", F.lit(other)))
+    return lumped.groupBy(*DISTRIBUTION, "value").agg(F.sum("rows").alias("rows"))
+
+
+def label_distributions(counts: DataFrame) -> DataFrame:
+    """``*DISTRIBUTION, n, min, q1, median, q3, max`` of :func:`label_value_counts` rows, labels without values included."""
+    stats = ordering.count_quantiles(counts, "value", "rows", QUARTILES, DISTRIBUTION)
+    found = counts.select(*DISTRIBUTION).distinct().join(stats, DISTRIBUTION, "left").fillna(0, ["n"])
+    return found.select(*DISTRIBUTION, "n", "min", *quartile_columns(), "max")
+
+
+def label_densities(counts: DataFrame, bins: int = 20) -> DataFrame:
+    """:func:`label_distributions` with ``bin_start, bin_width, bin_counts`` of equally wide bins.
+
+    The bins span a number column's smallest to largest value over all rows, so
+    labels can be compared; the largest value lies in the last bin.
+    """
+    counts = checkpointed(counts)
+    ranges = counts.groupBy("number_column").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    width = F.col("_hi") - F.col("_lo")
+    place = F.floor(F.round(bins * (F.col("value") - F.col("_lo")) / width, 9))
+    placed = counts.join(bounded(ranges), "number_column").withColumn(
+        "_bin", F.when(F.col("value").isNotNull(), F.when(width == 0, 0).otherwise(F.least(place, F.lit(bins - 1)))))
+    per_bin = [F.sum(F.when(F.col("_bin") == i, F.col("rows")).otherwise(0)) for i in range(bins)]
+    binned = placed.groupBy(*DISTRIBUTION, "_lo", "_hi").agg(F.array(*per_bin).alias("bin_counts"))
+    return label_distributions(counts).join(binned, DISTRIBUTION).select(
+        *DISTRIBUTION, "n", "min", "q1", "median", "q3", "max",
+        F.col("_lo").alias("bin_start"), (width / bins).alias("bin_width"), "bin_counts")
+
+
+def category_distributions(df: DataFrame, value: str, category_columns: Sequence[str],
+                           max_labels: int = 10, other: str = "Other") -> DataFrame:
+    """Distribution of ``value`` within each label of each category column: one row per (column_name, label)."""
+    found = label_distributions(label_value_counts(df, category_columns, [value], max_labels, other))
+    return found.drop("number_column").withColumnRenamed("category_column", "column_name")
 
 
 def value_histogram(df: DataFrame, column: str) -> DataFrame:

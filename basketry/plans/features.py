@@ -363,6 +363,58 @@ def segment_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
                                  encoding.binary_codebook(purchases, "article_id"))
 
 
+FEATURE_CATEGORIES = ["index_group_name", "article_id"]
+
+
+def _codes_sql(column: str, table: str) -> str:
+    """Each different value of a column with its number from 1 on, as fixed-width binary digits."""
+    return f"""
+SELECT v, list_transform(string_split(lpad(bin(c), CAST(length(bin(max(c) OVER ())) AS INTEGER), '0'), ''), lambda x: CAST(x AS DOUBLE)) AS bits
+FROM (SELECT v, row_number() OVER (ORDER BY v) AS c FROM (SELECT DISTINCT {column} AS v FROM {table} WHERE {column} IS NOT NULL))"""
+
+
+CATEGORY_FEATURE_SQL = "WITH " + SEGMENT_RATINGS_CTE + f""",
+gc AS ({_codes_sql("index_group_name", "article_catalogue")}),
+ac AS ({_codes_sql("article_id", "purchases")})
+SELECT sr.segment, sr.article_id,
+  [CAST(k.FN AS DOUBLE), CAST(k.Active AS DOUBLE), sr.mean_age, sr.price]
+    || coalesce(gc.bits, (SELECT list_transform(any_value(bits), lambda x: 0.0::DOUBLE) FROM gc), []) || ac.bits AS features,
+  sr.rating AS label
+FROM sr JOIN k USING (segment) LEFT JOIN article_catalogue c USING (article_id)
+LEFT JOIN gc ON gc.v = c.index_group_name JOIN ac ON ac.v = sr.article_id
+"""
+
+
+def category_training_rows(purchases: DataFrame, segmented: DataFrame, catalogue: DataFrame,
+                           categories: list[str] = FEATURE_CATEGORIES) -> DataFrame:
+    """Segment ratings with any listed article categories as features.
+
+    ``segment, article_id, features, label``; the features are [FN, Active,
+    mean_age, price] and then, for each category in its order, the binary digits
+    of the article's code.  Codes of ``article_id`` cover all sold articles, those
+    of other columns the catalogue.  An article without a value has only zeros
+    there, so all rows have the same length.
+    """
+    rows = segments.segment_ratings(purchases, segmented)
+    rows = rows.join(bounded(segments.segment_profiles(segmented).select("segment", "FN", "Active")), "segment")
+    others = [c for c in categories if c != "article_id"]
+    rows = rows.join(catalogue.select("article_id", *others), "article_id", "left")
+    parts = []
+    for number, column in enumerate(categories):
+        codes = encoding.binary_codebook(purchases if column == "article_id" else catalogue, column)
+        width = codes.agg(F.coalesce(F.max(F.size("bits")), F.lit(0)).alias(f"_width{number}"))
+        rows = rows.join(codes.select(column, F.col("bits").alias(f"_bits{number}")), column, "left").crossJoin(bounded(width))
+        parts.append(F.coalesce(F.col(f"_bits{number}"), F.array_repeat(F.lit(0), F.col(f"_width{number}"))))
+    features = F.concat(encoding.feature_array(["FN", "Active", "mean_age", "price"]), F.concat(*parts).cast("array<double>"))
+    return rows.select("segment", "article_id", features.alias("features"), F.col("rating").alias("label"))
+
+
+def category_feature_training_set(spark: SparkSession, data_dir: str, categories: list[str] = FEATURE_CATEGORIES) -> DataFrame:
+    """Training rows of the segment model with the listed article categories as features."""
+    segmented = files.checkpointed(_segmented(spark, data_dir))
+    return category_training_rows(tables.purchases(spark, data_dir), segmented, tables.article_catalogue(spark, data_dir), categories)
+
+
 CUSTOMER_TRAINING_SET_SQL = "WITH " + BINARY_CODES_CTE + """,
 c AS (SELECT customer_id, article_id, count(*) AS n FROM purchases GROUP BY customer_id, article_id),
 r AS (SELECT *, n / max(n) OVER (PARTITION BY customer_id) AS label FROM c)

@@ -8,8 +8,9 @@ The SQL constants state the same results over the same tables.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
@@ -285,3 +286,75 @@ def compressed_stamped_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = files.job_dir(spark, "stamped_submission", data_dir)
     stamp, _, back = files.write_stamped_submission(tables.scoring_targets(spark, data_dir), folder)
     return back.agg(F.lit(stamp).alias("stamp"), F.count(F.lit(1)).alias("rows"))
+
+
+# --- the cleaned dataset --------------------------------------------------------------
+
+CLEAN_PURCHASES_SQL = """
+SELECT t_dat, customer_id, coalesce(a.article_id, b.article_id) AS article_id,
+  CASE WHEN isnan(price) THEN NULL ELSE price END AS price, sales_channel_id
+FROM purchases p
+LEFT JOIN (SELECT DISTINCT article_id FROM article_catalogue) a ON a.article_id = p.article_id
+LEFT JOIN (SELECT DISTINCT article_id FROM article_catalogue) b ON b.article_id = '0' || p.article_id
+WHERE a.article_id IS NOT NULL OR b.article_id IS NOT NULL
+"""
+
+UNKNOWN_ARTICLE = "article_id is not in the catalogue"
+
+
+@dataclass
+class CleanDataset:
+    """The cleaned tables, the rows set aside, and how many rows went where."""
+
+    purchases: DataFrame
+    customer_profiles: DataFrame
+    article_catalogue: DataFrame
+    quarantined: DataFrame
+    counts: DataFrame
+
+
+def clean_dataset(purchases: DataFrame, profiles: DataFrame, catalogue: DataFrame, out_dir: str) -> CleanDataset:
+    """Write the cleaned tables to ``out_dir`` under their usual names, so that every job can read them from there.
+
+    * Purchases: an article id that lost its leading zero gets it back.  Rows
+      whose article is still unknown go, unchanged and with a reason, to
+      ``quarantined_purchases``; all others are kept as they are, repeats, null
+      prices and unknown buyers included.
+    * Profiles: the label ``None`` is spelt ``NONE``.
+    * Catalogue: only the columns that analyses and models use.
+
+    ``clean_counts`` holds the numbers of input, mended, returned and quarantined
+    rows, taken while the purchases are written.
+    """
+    spark = purchases.sparkSession
+    path = {name: tables.table_path(out_dir, name) for name in (*schemas.TABLES, "quarantined_purchases", "clean_counts")}
+    matched = cleaning.match_ids(purchases, catalogue, "article_id")
+    found = F.col("matched").isNotNull()
+    seen = Observation("clean purchases")
+    counted = matched.observe(
+        seen,
+        F.count(F.lit(1)).alias("input"),
+        F.count(F.when(F.col("matched") != F.col("article_id"), 1)).alias("mended"),
+        F.count(F.when(found, 1)).alias("returned"),
+        F.count(F.when(~found, 1)).alias("quarantined"),
+    )
+    kept = counted.where(found).withColumn("article_id", F.col("matched")).select(*purchases.columns)
+    kept = files.save_table(kept, path["purchases"])
+    counts = files.save_table(
+        spark.createDataFrame([tuple(seen.get[c] for c in ("input", "mended", "returned", "quarantined"))],
+                              "input bigint, mended bigint, returned bigint, quarantined bigint"), path["clean_counts"])
+    aside = matched.where(~found).select(*purchases.columns, F.lit(UNKNOWN_ARTICLE).alias("reason"))
+    return CleanDataset(
+        kept,
+        files.save_table(cleaning.replace_whole_value(profiles, "None", "NONE"), path["customer_profiles"]),
+        files.save_table(cleaning.keep_columns(catalogue, schemas.KEPT_ARTICLE_COLUMNS), path["article_catalogue"]),
+        files.save_table(aside, path["quarantined_purchases"]),
+        counts,
+    )
+
+
+def clean_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned purchases, after all cleaned tables are written."""
+    return clean_dataset(
+        tables.purchases(spark, data_dir), tables.customer_profiles(spark, data_dir), tables.article_catalogue(spark, data_dir),
+        files.job_dir(spark, "clean_dataset", data_dir)).purchases

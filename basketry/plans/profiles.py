@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import cleaning, profiling, ranking, ratings, relational
+from basketry.operators import baskets, cleaning, customer_value, profiling, ranking, ratings, relational
 from basketry.sources import tables
 
 STATUS, FREQUENCY = "club_member_status", "fashion_news_frequency"
@@ -123,6 +123,63 @@ def category_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.category_distributions(joined, "price", ["index_group_name", "colour_group_name"])
 
 
+DENSITY_CATEGORIES = ["sales_channel_id", "club_member_status", "fashion_news_frequency", "index_group_name", "colour_group_name"]
+DENSITY_NUMBERS = ["price", "age"]
+
+CATEGORY_DENSITY_SQL = f"""
+WITH j AS (
+  SELECT CAST(sales_channel_id AS VARCHAR) AS sales_channel_id, club_member_status, fashion_news_frequency,
+    index_group_name, colour_group_name, CASE WHEN isnan(price) THEN NULL ELSE price END AS price, CAST(age AS DOUBLE) AS age
+  FROM purchases LEFT JOIN customer_profiles USING (customer_id) LEFT JOIN article_catalogue USING (article_id)),
+l AS ({" UNION ALL ".join(f"SELECT '{c}' AS category_column, {c} AS label, price, age FROM j" for c in DENSITY_CATEGORIES)}),
+k AS (
+  SELECT category_column, label, row_number() OVER (PARTITION BY category_column ORDER BY count(*) DESC, label) AS place
+  FROM l WHERE label IS NOT NULL GROUP BY category_column, label),
+g AS (
+  SELECT l.category_column, coalesce(k.label, 'Other') AS label, price, age
+  FROM l LEFT JOIN k ON l.category_column = k.category_column AND l.label = k.label AND k.place <= 10),
+v AS ({" UNION ALL ".join(f"SELECT category_column, '{n}' AS number_column, label, {n} AS x FROM g" for n in DENSITY_NUMBERS)}),
+r AS (SELECT number_column, min(x) AS lo, max(x) AS hi FROM v GROUP BY number_column),
+b AS (
+  SELECT v.*, lo, hi,
+    CASE WHEN x IS NULL THEN NULL WHEN hi = lo THEN 0 ELSE least(19, floor(round(20 * (x - lo) / (hi - lo), 9))) END AS bin
+  FROM v JOIN r USING (number_column))
+SELECT category_column, number_column, label, count(x) AS n, min(x) AS min, quantile_cont(x, 0.25) AS q1,
+  quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max, lo AS bin_start, (hi - lo) / 20 AS bin_width,
+  [{", ".join(f"count(*) FILTER (WHERE bin = {i})" for i in range(20))}] AS bin_counts
+FROM b GROUP BY category_column, number_column, label, lo, hi
+"""
+
+
+def category_number_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and bin counts of price and age within the labels of five category columns: the data of violin plots."""
+    joined = relational.enrich(
+        tables.purchases(spark, data_dir).select("customer_id", "article_id", "sales_channel_id", "price"),
+        [(tables.customer_profiles(spark, data_dir), "customer_id", ["club_member_status", "fashion_news_frequency", "age"]),
+         (tables.article_catalogue(spark, data_dir), "article_id", ["index_group_name", "colour_group_name"])],
+    )
+    return profiling.label_densities(profiling.label_value_counts(joined, DENSITY_CATEGORIES, DENSITY_NUMBERS))
+
+
+CUSTOMER_VALUE_SQL = """
+WITH c AS (
+  SELECT customer_id, max(t_dat) AS latest, count(DISTINCT t_dat) AS purchase_days,
+    round(coalesce(sum(CASE WHEN isnan(price) THEN NULL ELSE price END), 0), 6) AS spend
+  FROM purchases GROUP BY customer_id),
+d AS (SELECT *, CAST(max(latest) OVER () - latest AS INTEGER) AS recency_days, count(*) OVER () AS n FROM c)
+SELECT customer_id, recency_days, purchase_days, spend,
+  CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // n AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY purchase_days) - 1) // n AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY spend) - 1) // n AS INTEGER) AS spend_score
+FROM d
+"""
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 by how recently, on how many days and for how much they bought."""
+    return customer_value.value_scores(tables.purchases(spark, data_dir))
+
+
 APPROX_PRICE_PROBS = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 
@@ -479,3 +536,21 @@ def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     recommending to the customers who already bought them.
     """
     return repeat_purchases(ratings.purchase_window(tables.purchases(spark, data_dir)))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, t_dat, article_id FROM purchases),
+t AS (SELECT count(*) AS total FROM (SELECT DISTINCT customer_id, t_dat FROM b)),
+s AS (SELECT article_id, count(*) AS own FROM b GROUP BY article_id),
+p AS (SELECT x.article_id, y.article_id AS other_article_id, count(*) AS n_baskets
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.t_dat = y.t_dat AND x.article_id <> y.article_id
+      GROUP BY x.article_id, y.article_id)
+SELECT p.article_id, other_article_id, n_baskets, n_baskets / total AS support, n_baskets / s.own AS confidence,
+  n_baskets / s.own / (o.own / total) AS lift
+FROM p JOIN s USING (article_id) JOIN s o ON o.article_id = other_article_id CROSS JOIN t
+"""
+
+
+def bought_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which articles go into the same basket, to suggest additions to an article being bought."""
+    return baskets.association_rules(tables.purchases(spark, data_dir))

@@ -30,6 +30,9 @@ CASES = [
     ("basketry.plans.profiles", "price_profile_job", "PRICE_PROFILE_SQL"),
     ("basketry.plans.profiles", "box_summary", "BOX_SUMMARY_SQL"),
     ("basketry.plans.profiles", "category_distributions", "CATEGORY_DISTRIBUTIONS_SQL"),
+    ("basketry.plans.profiles", "category_number_density_job", "CATEGORY_DENSITY_SQL"),
+    ("basketry.plans.profiles", "customer_value_scores", "CUSTOMER_VALUE_SQL"),
+    ("basketry.plans.profiles", "bought_together_rules", "BOUGHT_TOGETHER_SQL"),
     ("basketry.plans.profiles", "customer_analysis_job", "CUSTOMER_ANALYSIS_SQL"),
     ("basketry.plans.profiles", "distinct_values", "DISTINCT_VALUES_SQL"),
     ("basketry.plans.profiles", "count_and_distinct", "COUNT_AND_DISTINCT_SQL"),
@@ -58,6 +61,8 @@ CASES = [
     ("basketry.plans.features", "segment_ratings", "SEGMENT_RATINGS_SQL"),
     ("basketry.plans.features", "article_trait_affinity", "ARTICLE_TRAIT_AFFINITY_SQL"),
     ("basketry.plans.features", "segment_training_set", "SEGMENT_TRAINING_SET_SQL"),
+    ("basketry.plans.features", "category_feature_training_set", "CATEGORY_FEATURE_SQL"),
+    ("basketry.plans.preparation", "clean_dataset_job", "CLEAN_PURCHASES_SQL"),
     ("basketry.plans.features", "customer_training_set", "CUSTOMER_TRAINING_SET_SQL"),
 ]
 
