@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketry.operators import encoding
 from basketry.operators.cleaning import first_price_per_article
 from basketry.operators.ranking import bounded
+from basketry.sources.files import checkpointed
 
 SEGMENT_KEYS = ["bucket", "FN", "Active"]
 N_AGE_BUCKETS = 4
@@ -60,7 +61,8 @@ def segment_ratings(purchases: DataFrame, segmented: DataFrame) -> DataFrame:
     are attached.
     """
     members = segmented.where(F.col("segment").isNotNull()).select("customer_id", "segment")
-    counts = (
+    # used three times below: counted once and saved, one row per segment and article
+    counts = checkpointed(
         purchases.select("customer_id", "article_id")
         .join(members, "customer_id")
         .groupBy("segment", "article_id")

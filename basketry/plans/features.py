@@ -278,6 +278,11 @@ def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.assign_segments(tables.customer_profiles(spark, data_dir))
 
 
+def _saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segmented profiles for plans that use them several times."""
+    return files.checkpointed(_segmented(spark, data_dir))
+
+
 CUSTOMER_SEGMENTS_SQL = "WITH " + SEGMENTS_CTE + " SELECT customer_id, segment FROM s"
 
 
@@ -329,7 +334,7 @@ SEGMENT_RATINGS_SQL = "WITH " + SEGMENT_RATINGS_CTE + " SELECT * FROM sr"
 
 
 def segment_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_ratings(tables.purchases(spark, data_dir), _segmented(spark, data_dir))
+    return segments.segment_ratings(tables.purchases(spark, data_dir), _saved_segments(spark, data_dir))
 
 
 SEGMENT_TRAINING_SET_SQL = "WITH " + SEGMENT_RATINGS_CTE + "," + BINARY_CODES_CTE + """
@@ -357,7 +362,7 @@ def segment_training_rows(rated: DataFrame, segment_keys: DataFrame, codes: Data
 
 def segment_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = tables.purchases(spark, data_dir)
-    segmented = _segmented(spark, data_dir)
+    segmented = _saved_segments(spark, data_dir)
     rated = segments.segment_ratings(purchases, segmented)
     return segment_training_rows(rated, segments.segment_profiles(segmented),
                                  encoding.binary_codebook(purchases, "article_id"))
@@ -411,7 +416,7 @@ def category_training_rows(purchases: DataFrame, segmented: DataFrame, catalogue
 
 def category_feature_training_set(spark: SparkSession, data_dir: str, categories: list[str] = FEATURE_CATEGORIES) -> DataFrame:
     """Training rows of the segment model with the listed article categories as features."""
-    segmented = files.checkpointed(_segmented(spark, data_dir))
+    segmented = _saved_segments(spark, data_dir)
     return category_training_rows(tables.purchases(spark, data_dir), segmented, tables.article_catalogue(spark, data_dir), categories)
 
 
