@@ -31,4 +31,4 @@ def sample_key_history(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
         .limit(n)
         .select(key)
     )
-    return df.join(chosen, key, "left_semi")
+    return df.join(chosen, key, "left_semi").select(*df.columns)
