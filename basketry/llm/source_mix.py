@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.llm import tables
@@ -26,18 +26,22 @@ SHARE, MOST = 1.5, 2
 #: Documents whose probabilities one task moves together.
 BLOCK = 4096
 NEAR = 1e-9
+#: Copies of a row that are written out at once.
+RUN = 10_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
     """(source, source_size, n_docs, target) with targets in proportion to the weights.
 
+    `sizes` has source, size and n, the number of equal documents; n_docs counts different ones.
+
     Sources in code-point order, null last, take the weights in turn.  No target
     exceeds MOST times its source's size; what is cut off is shared out again.
     With caps c and weights w, the level l for which the sum of min(c, l w) is the
     mix's size is the largest of the levels at which some sources of lowest c / w
     are full, so running sums over one row per source give it without a loop.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    totals = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.count("*").alias("n_docs"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights) + 1).cast("int"))
     totals = totals.withColumn("weight", weight).withColumn("most", F.col("source_size") * float(MOST))
@@ -86,11 +90,12 @@ def landing(chance: np.ndarray, rng: np.random.Generator) -> np.ndarray:
 
 
 def balanced_copies(sizes: DataFrame, targets: DataFrame, seed: int = 1) -> DataFrame:
-    """`sizes` (doc_id, row, source, size) with source_size, target and copies, 0 to MOST.
+    """`sizes` (doc_id, row, source, size, n) with source_size, target and copies, 0 to MOST times n.
 
-    The same rows and seed give the same copies however the rows are spread.
+    A row stands for n equal documents.  The same rows and seed give the same copies
+    however the rows are spread.
     """
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rate = F.col("n") * F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = sizes.join(F.broadcast(targets) if targets.count() < 10_000 else targets, sizes["source"].eqNullSafe(targets["source"]))
     rows = rows.select(sizes["*"], "source_size", "target", "n_docs", F.floor(rate).alias("sure"), (rate - F.floor(rate)).alias("chance"))
     largest = targets.agg(F.max("n_docs")).first()[0] or 0
@@ -122,7 +127,26 @@ def balanced_copies(sizes: DataFrame, targets: DataFrame, seed: int = 1) -> Data
     for more in done[1:]:
         whole = whole.union(more)
     copies = F.col("sure") + F.round("chance").cast("long")
-    return whole.select("doc_id", "row", "source", "size", "source_size", "target", copies.alias("copies"))
+    return whole.select("doc_id", "row", "source", "size", "n", "source_size", "target", copies.alias("copies"))
+
+
+def _repeated(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as `times` says, with its number from 0 in `copy`; also for very many."""
+    last = F.col(times) - 1
+    runs = df.filter(F.col(times) > 0).withColumn("run", F.explode(F.sequence(F.lit(0), F.floor(last / RUN))))
+    return runs.withColumn("copy", F.explode(F.sequence(F.col("run") * RUN, F.least(last, F.col("run") * RUN + RUN - 1)))).drop("run")
+
+
+def _drawn(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, seed: int = 1) -> DataFrame:
+    """:func:`balanced_copies` of the documents, equal ones together."""
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    sizes = docs.select("doc_id", _key().alias("row"), "source", size.alias("size"))
+    sizes = tables.save(sizes.groupBy(*sizes.columns).agg(F.count("*").alias("n")), "sizes")
+    return balanced_copies(sizes, tables.save(source_targets(sizes, weights, share), "targets"), seed)
+
+
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text", "source")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, seed: int = 1) -> DataFrame:
@@ -130,22 +154,25 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
 
     Reads ``doc_id``, ``text`` and ``source``; a document's size is its number of
     words, 0 for null.  A null source is a source of its own, the last one.
-    Sources without words have target 0.  Repeated rows are drawn one by one.
-    Returns one row per input row: doc_id, row (a key of id and text), source,
-    size, source_size, target and copies (0, 1 or 2).  An empty table gives an
-    empty result.
+    Sources without words have target 0.  Repeated rows are drawn together and then
+    share their copies evenly.  Returns one row per input row: doc_id, row (a key of
+    id, text and source), source, size, source_size, target and copies (0, 1 or 2).
+    An empty table gives an empty result.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sizes = tables.save(docs.select("doc_id", tables.row_key().alias("row"), "source", size.alias("size")), "sizes")
-    return balanced_copies(sizes, tables.save(source_targets(sizes, weights, share), "targets"), seed)
+    each = _repeated(_drawn(docs, weights, share, seed), "n")
+    copies = F.floor(F.col("copies") / F.col("n")) + F.when(F.col("copy") < F.col("copies") % F.col("n"), 1).otherwise(0)
+    return each.withColumn("copies", copies).drop("n", "copy")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: the documents' own columns, each row as often as it was drawn."""
-    # rows equal in id and text are interchangeable, so they share the higher draw
-    drawn = mix_sources(docs, **options).filter("copies > 0").groupBy("row").agg(F.max("copies").cast("int").alias("times"))
-    keyed = docs.select(F.struct("*").alias("doc"), tables.row_key().alias("row")).join(drawn, "row")
-    return keyed.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select("doc.*")
+    """The mix itself: the documents' own columns, each row as often as it was drawn.
+
+    Of rows equal in id, text and source, one stands for all.  Null texts have size 0
+    and are drawn like others; an empty table gives an empty mix.
+    """
+    drawn = _drawn(docs, **options).select("row", F.col("copies").alias("times"))
+    keyed = docs.select(F.struct("*").alias("doc"), _key().alias("row")).dropDuplicates(["row"])
+    return _repeated(keyed.join(drawn, "row"), "times").select("doc.*")
 
 
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:

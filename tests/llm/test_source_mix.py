@@ -70,3 +70,18 @@ def test_mixed_documents_repeats_rows(documents):
     assert mixed.columns == docs.columns
     assert Counter(r["doc_id"] for r in mixed.collect()) == Counter({k: v for k, v in copies.items() if v})
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("run", [10_000, 7])
+def test_repeated_rows_share_their_draws(documents, monkeypatch, run):
+    monkeypatch.setattr(source_mix, "RUN", run)
+    rows = [(1, "w " * 100, "a")] * 1000 + [(2 + i, "w " * 50, "b") for i in range(500)]
+    docs = documents(rows, "doc_id long, text string, source string")
+    got = mix_sources(docs).collect()
+    want, taken = plain_targets({"a": 100_000, "b": 25_000}), defaultdict(int)
+    for r in got:
+        taken[r["source"]] += r["copies"] * r["size"]
+    assert len(got) == len(rows) and {r["copies"] for r in got} <= {0, 1, 2}
+    mixed = Counter(r["source"] for r in mixed_documents(docs).collect())
+    for source, size in (("a", 100), ("b", 50)):
+        assert abs(taken[source] - want[source]) <= 2 * size and mixed[source] * size == taken[source]
