@@ -26,6 +26,15 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: The standard file header up to its version, with "gnu general" so that lesser and Affero licences differ.
 GPL_HEADER = "GNU General Public License as published by the Free Software Foundation"
 
+#: Further licences of the same family, whose headers have the same form: label, name, version.
+GPL_KIN = [("LGPL-3.0", "Lesser", "3"), ("LGPL-2.1", "Lesser", "2.1"), ("AGPL-3.0", "Affero", "3")]
+
+#: Licences that a file may name by an SPDX line.
+SPDX = [
+    "MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0",
+    "EPL-1.0", "EPL-2.0", "Unlicense", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "BSL-1.0", "Zlib", "0BSD",
+]
+
 #: Opening words of common licence notices: label, notice, and the phrase that must stand in it.
 NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "free of charge"),
@@ -42,6 +51,16 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license"),
     ("CC-BY", "licensed under a Creative Commons Attribution 4.0 International License", "creative commons attribution"),
     ("CC-BY-NC", "Licensed under CC BY-NC 4.0", "cc by nc"),
+    *(
+        (label, f"under the terms of the {header}, {version} {number}", f"{header.removeprefix('GNU ')} {version} {number}")
+        for label, name, number in GPL_KIN
+        for header in [GPL_HEADER.replace("GNU", f"GNU {name}")]
+        for version in ("either version", "version")
+    ),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "eclipse public license 2"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0", "eclipse public license v1"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain", "unencumbered software"),
+    *((label, f"SPDX-License-Identifier: {label}", f"SPDX-License-Identifier: {label}") for label in SPDX),
 ]
 
 #: Rare words that stand for a notice, and how many of them have to agree.

@@ -62,7 +62,13 @@ def test_standard_gpl_headers(documents):
         (5, HEADER.format(mark=":", kind="Affero ", then=",", version="either version 3")),
     ]
     labels = {r["doc_id"]: r["labels"] for r in scan_licenses(documents(rows)).collect()}
-    assert labels == {1: "GPL-3.0,gpl", 2: "GPL-2.0,gpl", 3: "GPL-2.0,gpl", 4: "gpl", 5: "gpl"}
+    assert labels == {1: "GPL-3.0,gpl", 2: "GPL-2.0,gpl", 3: "GPL-2.0,gpl", 4: "LGPL-3.0,gpl", 5: "AGPL-3.0,gpl"}
+
+
+def test_license_lines(documents):
+    lines = {1: "// SPDX-License-Identifier: MIT", 2: "# SPDX-License-Identifier: GPL-2.0-only", 3: "SPDX-License-Identifier: LicenseRef-own"}
+    labels = {r["doc_id"]: r["labels"] for r in scan_licenses(documents(list(lines.items()))).collect()}
+    assert labels == {1: "MIT", 2: "GPL-2.0", 3: ""}
 
 
 def test_empty_table(documents):
