@@ -24,7 +24,7 @@ STEPS = 3
 FEWEST_DOCS = 200
 #: Smallest standard deviation of each feature that counts: most texts have no symbols or repeats at all,
 #: and a short text with one repeated line is nothing unusual.
-FEATURES = {"word_length": 0.25, "symbols": 0.05, "repeats": 0.1, "dup_lines": 0.1}
+FEATURES = {"word_length": 0.25, "symbols": 0.05, "repeats": 0.07, "dup_lines": 0.1}
 #: Squared distance, in units of the bulk's variance, beyond which a document is an outlier.
 FARTHEST = 60.0
 #: Median of a squared distance of four normal variables.

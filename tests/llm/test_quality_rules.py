@@ -37,9 +37,11 @@ def test_outliers_go_and_the_bulk_stays(documents):
     rows = [(i, prose(), ["en", None][i % 2], ["a", "b", "c", None][i % 4]) for i in range(900)]
     marked = [(1000 + i, " ".join(word() + "###" for _ in range(100)), "en", "a") for i in range(60)]
     glued = [(2000 + i, " ".join(word() * 9 for _ in range(100)), "en", "c") for i in range(20)]
-    kept = {r["doc_id"]: r["kept"] for r in judge_quality(documents(rows + marked + glued, COLUMNS)).collect()}
+    phrase = " ".join(word() for _ in range(11))
+    again = [(3000 + i, " ".join([*(word() for _ in range(56)), *[phrase] * 4]), None, "b") for i in range(20)]  # 44% repeated words
+    kept = {r["doc_id"]: r["kept"] for r in judge_quality(documents(rows + marked + glued + again, COLUMNS)).collect()}
     assert sum(not kept[r[0]] for r in rows) == 0
-    assert not any(kept[r[0]] for r in marked + glued)
+    assert not any(kept[r[0]] for r in marked + glued + again)
 
 
 def test_odd_tables(documents):
