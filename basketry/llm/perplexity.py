@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm import tables
 from basketry.llm.text_bytes import row_blocks, text_buffer, words
+from basketry.llm.toxic_wording import telling_words, worst_passages
 
 CLASS_BITS = 20
 CLASSES = 1 << CLASS_BITS
@@ -34,8 +35,6 @@ PAIR_MASK = np.uint64((1 << PAIR_BITS) - 1)
 #: Bytes of text for which a shard is made, and the fewest and most shards.
 SHARD_BYTES, FEWEST_BITS = 8 << 20, PAIR_BITS - KEY_BITS
 BLOCK = 16 << 20
-#: Trusted ids that are broadcast to the texts; more are joined by a shuffle.
-BROADCAST_IDS = 10_000_000
 #: One trusted text in so many is left out of the model and sets the thresholds.
 HELD_OUT = 5
 QUANTILE = 0.995
@@ -253,33 +252,42 @@ def perplexities(texts: DataFrame) -> DataFrame:
     return sums.groupBy("block").applyInArrow(_gathered, "row long, log_sum double, n_words long")
 
 
-def judge_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Perplexity of every document, and whether its language's threshold lets it through.
+def judge_perplexity(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) -> DataFrame:
+    """Perplexity and worst passage of every document, and whether its language's thresholds let it through.
 
-    Reads ``doc_id``, ``text`` and ``lang`` of `docs` and ``doc_id`` of `trusted`.
+    Reads ``doc_id``, ``text`` and ``lang`` of `docs` and ``doc_id`` of `trusted` and
+    of `toxic`, known examples of either kind; a document named by both is toxic.
     Four of five trusted documents make the model; the QUANTILE of the others'
-    perplexities is the threshold of their language (null is one of its own).
-    Returns one row per input row: doc_id, lang, perplexity, threshold and kept.
-    A text without words has no perplexity and is not kept; a language without
-    held-out trusted text has no threshold and keeps all that have words.
+    perplexities is the threshold of their language (null is one of its own), and
+    that of their insults, the evidence for toxic wording in their worst passage,
+    is a second one.
+    Returns one row per input row: doc_id, lang, perplexity, threshold, insult,
+    insult_threshold and kept.  Repeated rows are judged alike, and an empty table
+    gives an empty result.  A text without words has no perplexity and is not kept; a
+    language without held-out trusted text has no thresholds and keeps all that have words.
     """
-    ids = tables.save(trusted.select("doc_id").dropna().distinct().withColumn("trusted", F.lit(True)), "trusted-ids")
+    known = trusted.select("doc_id", F.lit(False).alias("toxic"))
+    if toxic is not None:
+        known = known.union(toxic.select("doc_id", F.lit(True)))
+    ids = tables.save(known.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "known-ids")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    keyed = docs.select("doc_id", "lang", tables.row_key().alias("row"), "text")
-    keyed = keyed.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left")
-    keyed = keyed.withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    scores = perplexities(keyed.select("row", "text", (F.col("trusted") & ~held_out).alias("trains")))
+    keyed = docs.select("doc_id", "lang", tables.row_key().alias("row"), "text").join(ids, "doc_id", "left")
+    is_trusted, is_toxic = F.coalesce(~F.col("toxic"), F.lit(False)), F.coalesce("toxic", F.lit(False))
+    keyed = keyed.select("doc_id", "lang", "row", "text", (is_trusted & ~held_out).alias("trains"), (is_trusted & held_out).alias("sets"), is_toxic.alias("toxic"))
+    scores = perplexities(keyed.select("row", "text", "trains"))
     scores = scores.filter("n_words > 0").groupBy("row").agg(F.exp(-F.first("log_sum") / F.first("n_words")).alias("perplexity"))
-    found = keyed.select("doc_id", "lang", "row", (F.col("trusted") & held_out).alias("sets")).join(scores, "row", "left")
+    telling = telling_words(keyed.filter("toxic"), keyed.filter("trains"))
+    found = worst_passages(keyed.select("doc_id", "lang", "row", "sets", "text"), telling).join(scores, "row", "left")
     found = tables.save(found, "perplexities")
-    edges = found.filter("sets").groupBy("lang").agg(F.percentile_approx("perplexity", QUANTILE, 100_000).alias("threshold"))
-    edges = edges.withColumnRenamed("lang", "its_lang")
+    edge = lambda column, name: F.percentile_approx(column, QUANTILE, 100_000).alias(name)
+    edges = found.filter("sets").groupBy(F.col("lang").alias("its_lang")).agg(edge("perplexity", "threshold"), edge("insult", "insult_threshold"))
     found = found.join(edges, F.col("lang").eqNullSafe(F.col("its_lang")), "left")
-    kept = F.col("perplexity").isNotNull() & (F.col("threshold").isNull() | (F.col("perplexity") <= F.col("threshold")))
-    return found.select("doc_id", "lang", "perplexity", "threshold", kept.alias("kept"))
+    within = lambda column, threshold: F.col(threshold).isNull() | (F.col(column) <= F.col(threshold))
+    kept = F.col("perplexity").isNotNull() & within("perplexity", "threshold") & within("insult", "insult_threshold")
+    return found.select("doc_id", "lang", "perplexity", "threshold", "insult", "insult_threshold", kept.alias("kept"))
 
 
 def perplexity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents read like the corpus's trusted ones: good quality and not toxic."""
-    trusted = tables.read(spark, folder, "labels").filter("quality = 1 AND toxic = 0")
-    return judge_perplexity(tables.read(spark, folder, "documents"), trusted)
+    labels = tables.read(spark, folder, "labels")
+    return judge_perplexity(tables.read(spark, folder, "documents"), labels.filter("quality = 1 AND toxic = 0"), labels.filter("toxic = 1"))

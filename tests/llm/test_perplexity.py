@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.llm import perplexity
 from basketry.llm.perplexity import discounts, judge_perplexity, perplexities
+from basketry.llm.toxic_wording import PASSAGE, telling_words, worst_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -79,3 +81,30 @@ def test_empty_tables(documents):
     docs = documents([(1, "some words", "en")], "doc_id long, text string, lang string")
     assert judge_perplexity(docs.limit(0), docs).count() == 0
     assert [r["kept"] for r in judge_perplexity(docs, docs.limit(0)).collect()] == [True]
+
+
+def test_held_out_toxic_texts_go_and_clean_ones_stay(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    known, unseen = labels.filter("crc32(string(doc_id)) % 4 > 0"), labels.filter("crc32(string(doc_id)) % 4 = 0")
+    judged = judge_perplexity(docs, known.filter("quality = 1 AND toxic = 0"), known.filter("toxic = 1"))
+    shares = judged.join(unseen, "doc_id").groupBy("toxic", "quality").agg(F.avg(F.col("kept").cast("int")).alias("share"))
+    kept = {(r["toxic"], r["quality"]): r["share"] for r in shares.collect()}
+    assert kept[0, 1] >= 0.97 and kept[1, 1] <= 0.2
+
+
+def test_worst_passage_matches_plain_sums(documents):
+    rng = random.Random(5)
+    common = [f"w{i}" for i in range(30)]
+    # made-up stand-ins for insults
+    bad = ["blarg", "snorf"]
+    text = lambda extra: " ".join(rng.choice(common + extra) for _ in range(rng.randint(1, 200)))
+    toxic = documents([(i, text(bad * 3)) for i in range(60)] + [(99, None), (98, "")])
+    trusted = documents([(i, text([])) for i in range(200)] + [(99, None)])
+    names, evidence = telling_words(toxic, trusted)
+    assert len(names) == 2 and (evidence > 1).all()
+    texts = [text(bad) for _ in range(50)] + [None, "", "Blarg", "all clean"]
+    got = {r["doc_id"]: r["insult"] for r in worst_passages(documents(list(enumerate(texts))), (names, np.ones(2))).collect()}
+    for i, t in enumerate(texts):
+        hits = [w.lower() in bad for w in WORD.findall(t or "")]
+        assert got[i] == max((sum(hits[k : k + PASSAGE]) for k in range(len(hits))), default=0)
