@@ -90,7 +90,8 @@ def test_held_out_toxic_texts_go_and_clean_ones_stay(spark, data_root):
     judged = judge_perplexity(docs, known.filter("quality = 1 AND toxic = 0"), known.filter("toxic = 1"))
     shares = judged.join(unseen, "doc_id").groupBy("toxic", "quality").agg(F.avg(F.col("kept").cast("int")).alias("share"))
     kept = {(r["toxic"], r["quality"]): r["share"] for r in shares.collect()}
-    assert kept[0, 1] >= 0.97 and kept[1, 1] <= 0.2
+    # about 50 held-out texts set the thresholds of three of the four languages
+    assert kept[0, 1] >= 0.95 and kept[1, 1] <= 0.05
 
 
 def test_worst_passage_matches_plain_sums(documents):
