@@ -35,6 +35,8 @@ PAIR_MASK = np.uint64((1 << PAIR_BITS) - 1)
 #: Bytes of text for which a shard is made, and the fewest and most shards.
 SHARD_BYTES, FEWEST_BITS = 8 << 20, PAIR_BITS - KEY_BITS
 BLOCK = 16 << 20
+#: Known ids that are broadcast to the texts; more are joined by a shuffle.
+BROADCAST_IDS = 10_000_000
 #: One trusted text in so many is left out of the model and sets the thresholds.
 HELD_OUT = 5
 QUANTILE = 0.995
@@ -271,7 +273,8 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | Non
         known = known.union(toxic.select("doc_id", F.lit(True)))
     ids = tables.save(known.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "known-ids")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    keyed = docs.select("doc_id", "lang", tables.row_key().alias("row"), "text").join(ids, "doc_id", "left")
+    keyed = docs.select("doc_id", "lang", tables.row_key().alias("row"), "text")
+    keyed = keyed.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left")
     is_trusted, is_toxic = F.coalesce(~F.col("toxic"), F.lit(False)), F.coalesce("toxic", F.lit(False))
     keyed = keyed.select("doc_id", "lang", "row", "text", (is_trusted & ~held_out).alias("trains"), (is_trusted & held_out).alias("sets"), is_toxic.alias("toxic"))
     scores = perplexities(keyed.select("row", "text", "trains"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.llm import tables
 from basketry.llm.text_bytes import row_blocks, text_buffer, words
 
 #: Words of a passage.
@@ -25,6 +26,8 @@ STANDARD_ERRORS = 2.0
 #: a text.  So there are at most this many, 16 bytes each.
 RAREST = 1 << 20
 BLOCK = 16 << 20
+#: A name that every text has, so that its count is the number of texts.
+ANY = 0
 
 
 def _word_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -46,11 +49,11 @@ def _places(known: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _texts_by_word(shared=None):
-    """In how many texts of a block each word stands; only `shared` words, if given."""
+    """In how many texts of a block each word stands, and ANY; only `shared` words, if given."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, text, names in _word_blocks(batch.column("text")):
+            for first, last, text, names in _word_blocks(batch.column("text")):
                 if shared is not None:
                     found, _ = _places(shared.value, names)
                     text, names = text[found], names[found]
@@ -59,7 +62,8 @@ def _texts_by_word(shared=None):
                 new = np.ones(len(names), bool)
                 new[1:] = (names[1:] != names[:-1]) | (text[1:] != text[:-1])
                 different, times = np.unique(names[new], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(different), pa.array(times)], ["word", "texts"])
+                columns = [np.append(different, ANY), np.append(times, last - first)]
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["word", "texts"])
 
     return count
 
@@ -74,19 +78,18 @@ def telling_words(toxic: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, np.
     Both tables have a ``text`` column.  Toxic texts that repeat count once; repeats
     of trusted ones only make their words tell less.
     """
-    toxic = toxic.select("text").dropna().distinct()
-    counted = _counted(toxic)
-    least = (counted.agg(F.sum("texts")).first()[0] or 0) / RAREST
-    found = counted.filter(F.col("texts") >= max(least, 2)).orderBy("word").toArrow()
+    counted = tables.save(_counted(toxic.select("text").dropna().distinct()), "toxic-words")
+    least = (counted.filter(F.col("word") != ANY).agg(F.sum("texts")).first()[0] or 0) / RAREST
+    found = counted.filter((F.col("texts") >= max(least, 2)) | (F.col("word") == ANY)).orderBy("word").toArrow()
     names, bad = (found.column(c).to_numpy() for c in ("word", "texts"))
+    if not len(names):
+        return names, np.zeros(0)
     shared = toxic.sparkSession.sparkContext.broadcast(names)
-    trusted = trusted.select("text").dropna()
-    also = _counted(trusted, shared).toArrow()
+    also = _counted(trusted.select("text").dropna(), shared).toArrow()
     good = np.zeros(len(names))
     good[np.searchsorted(names, also.column("word").to_numpy())] = also.column("texts").to_numpy()
-    bad, good = bad + 0.5, good + 0.5
-    evidence = np.log(bad / (toxic.count() + 1)) - np.log(good / (trusted.count() + 1))
-    evidence -= STANDARD_ERRORS * np.sqrt(1 / bad + 1 / good)
+    bad, good, every = bad + 0.5, good + 0.5, np.searchsorted(names, ANY)
+    evidence = np.log(bad / bad[every]) - np.log(good / good[every]) - STANDARD_ERRORS * np.sqrt(1 / bad + 1 / good)
     return names[evidence > 0], evidence[evidence > 0]
 
 

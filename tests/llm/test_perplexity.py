@@ -107,5 +107,5 @@ def test_worst_passage_matches_plain_sums(documents):
     texts = [text(bad) for _ in range(50)] + [None, "", "Blarg", "all clean"]
     got = {r["doc_id"]: r["insult"] for r in worst_passages(documents(list(enumerate(texts))), (names, np.ones(2))).collect()}
     for i, t in enumerate(texts):
-        hits = [w.lower() in bad for w in WORD.findall(t or "")]
+        hits = [w in bad for w in WORD.findall((t or "").lower())]
         assert got[i] == max((sum(hits[k : k + PASSAGE]) for k in range(len(hits))), default=0)
