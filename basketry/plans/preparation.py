@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
-from basketry.operators import cleaning, ranking, ratings, relational, sampling
+from basketry.operators import cleaning, dense_core, ranking, ratings, relational, sampling
 from basketry.sources import files, tables
 
 # --- typed loads and window extract ---------------------------------------
@@ -358,3 +358,11 @@ def clean_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_dataset(
         tables.purchases(spark, data_dir), tables.customer_profiles(spark, data_dir), tables.article_catalogue(spark, data_dir),
         files.job_dir(spark, "clean_dataset", data_dir)).purchases
+
+
+def dense_core_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase counts of customers and articles with at least five partners each.
+
+    Similarity and factorisation models learn little from the rest.
+    """
+    return dense_core.dense_core(ratings.purchase_counts(tables.purchases(spark, data_dir)))

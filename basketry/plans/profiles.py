@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import baskets, cleaning, customer_value, profiling, ranking, ratings, relational
+from basketry.operators import baskets, cleaning, cohorts, customer_value, profiling, ranking, ratings, relational
 from basketry.sources import tables
 
 STATUS, FREQUENCY = "club_member_status", "fashion_news_frequency"
@@ -554,3 +554,22 @@ FROM p JOIN s USING (article_id) JOIN s o ON o.article_id = other_article_id CRO
 def bought_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which articles go into the same basket, to suggest additions to an article being bought."""
     return baskets.association_rules(tables.purchases(spark, data_dir))
+
+
+MONTHLY_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', t_dat) AS DATE) AS month FROM purchases),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY customer_id),
+n AS (SELECT cohort_month, count(*) AS n_customers FROM c GROUP BY cohort_month),
+g AS (SELECT cohort_month, n_customers,
+        CAST(unnest(range(0, date_diff('month', cohort_month, (SELECT max(month) FROM m)) + 1)) AS INTEGER) AS months_since FROM n),
+a AS (SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, count(*) AS n_active
+      FROM m JOIN c USING (customer_id) GROUP BY ALL)
+SELECT cohort_month, months_since, n_customers, coalesce(n_active, 0) AS n_active,
+  coalesce(n_active, 0) / n_customers AS retention
+FROM g LEFT JOIN a USING (cohort_month, months_since)
+"""
+
+
+def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the customers who first bought in a month buys again in each later month."""
+    return cohorts.monthly_retention(tables.purchases(spark, data_dir))

@@ -33,6 +33,7 @@ CASES = [
     ("basketry.plans.profiles", "category_number_density_job", "CATEGORY_DENSITY_SQL"),
     ("basketry.plans.profiles", "customer_value_scores", "CUSTOMER_VALUE_SQL"),
     ("basketry.plans.profiles", "bought_together_rules", "BOUGHT_TOGETHER_SQL"),
+    ("basketry.plans.profiles", "monthly_cohort_retention", "MONTHLY_RETENTION_SQL"),
     ("basketry.plans.profiles", "customer_analysis_job", "CUSTOMER_ANALYSIS_SQL"),
     ("basketry.plans.profiles", "distinct_values", "DISTINCT_VALUES_SQL"),
     ("basketry.plans.profiles", "count_and_distinct", "COUNT_AND_DISTINCT_SQL"),
