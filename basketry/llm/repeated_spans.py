@@ -40,6 +40,8 @@ BLOCK = 1 << 16
 PLACE = np.uint64((1 << 20) - 1)
 #: Passage ends around one string that a single task compares; more are spread over all tasks.
 TOGETHER = 10_000
+#: Bytes of pieces that a task compares at once; their windows take about a hundred times as much memory.
+AT_ONCE = 1 << 19
 
 RUNS = "key long, gram long, name long, row long, first long, more int, repeats boolean, shared boolean"
 PIECES = "gram long, row long, first long, piece binary"
@@ -166,10 +168,29 @@ def _join_windows(row: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["row", "first", "more"])
 
 
+def _whole_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Pieces sorted by gram in portions of whole grams: about AT_ONCE bytes, or one larger gram."""
+    held, size, last = [], 0, None
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            gram = part.column("gram").to_numpy()
+            begun = int(np.searchsorted(gram, last, "right")) if size >= AT_ONCE else len(gram)
+            held.append(part.slice(0, begun))
+            size += held[-1].nbytes
+            if begun < len(gram):
+                yield held
+                held = [part.slice(begun)]
+                size = held[0].nbytes
+            last = gram[-1]
+    if held:
+        yield held
+
+
 def _compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows that occur twice or more among the pieces of a partition, which holds whole grams."""
-    found = [_window_names(batch) for batch in batches if batch.num_rows]
-    if found:
+    """Windows that occur twice or more among the pieces of a partition, which holds whole grams in order."""
+    for held in _whole_grams(batches):
+        found = [_window_names(batch) for batch in held if batch.num_rows]
         row, first, name = (np.concatenate(x) for x in zip(*found, strict=True))
         _, group, times = np.unique(name, return_inverse=True, return_counts=True)
         again = times[group] > 1
@@ -205,7 +226,8 @@ def _repeated_windows(texts: DataFrame) -> DataFrame:
     of_row = still_open.groupBy("row").agg(F.collect_list(F.struct("gram", "first", "more")).alias("runs"))
     pieces = texts.join(of_row, "row").select("row", "text", "runs").mapInArrow(_cut_pieces, PIECES)
     pieces = tables.save(pieces.join(crowded, "gram", "left"), "open-pieces")
-    together = pieces.filter("crowded IS NULL").drop("crowded").repartition("gram").mapInArrow(_compare_pieces, SPANS)
+    together = pieces.filter("crowded IS NULL").drop("crowded").repartition("gram").sortWithinPartitions("gram")
+    together = together.mapInArrow(_compare_pieces, SPANS)
     windows = pieces.filter("crowded").drop("crowded").mapInArrow(_spread_windows, "row long, first long, name long")
     again = windows.groupBy("name").count().filter("count > 1").select("name")
     spread = windows.join(again, "name").select("row", "first", F.lit(0).alias("more"))

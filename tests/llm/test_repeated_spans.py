@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from basketry.llm import repeated_spans
@@ -74,3 +76,26 @@ def test_cut_documents_keep_their_columns(documents):
     assert sorted(got) == [1, 2, 4, 5]
     assert got[1]["text"].split() == ["first", "one"] and got[2]["text"].strip() == "second"
     assert got[1]["n_chars"] == len(got[1]["text"]) and got[5]["doc"] == "s"
+
+
+def test_memory_of_a_comparison_does_not_follow_the_partition():
+    def piece(gram, k):  # made-up bytes: the two rows of a gram share 210 of them
+        return bytes([k]) * 61 + random.Random(gram).randbytes(210) + bytes([k]) * 70
+
+    def batches(grams):
+        for g in range(0, grams, 50):
+            rows = [(gram, 2 * gram + k, 5, piece(gram, k)) for gram in range(g, g + 50) for k in (0, 1)]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, ["gram", "row", "first", "piece"])
+
+    peaks = []
+    for grams in (1_500, 6_000):
+        tracemalloc.start()
+        found = 0
+        for batch in repeated_spans._compare_pieces(batches(grams)):
+            found += batch.num_rows
+            assert set(batch["first"].to_pylist()) == {66} and set(batch["more"].to_pylist()) == {10}
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert found == 2 * grams
+    assert peaks[1] < 1.5 * peaks[0]
