@@ -116,3 +116,9 @@ def test_recommendation_overlap_matches_brute_force(spark, data_root):
         row = got.loc[c]
         assert (row.n_model, row.n_best_rated, row.common) == (n_m, n_p, common)
         assert row.overlap == pytest.approx(share)
+
+
+def test_cosine_lists_are_made_for_buyers_of_the_week(spark, sf01):
+    lists, _, actual = neighbourhood_jobs.cosine_holdout_week_lists(spark, sf01)
+    listed = {r.customer_id for r in lists.collect()}
+    assert listed and listed <= {r.customer_id for r in actual.collect()}
